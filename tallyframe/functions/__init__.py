@@ -8,6 +8,7 @@ from tallyframe.functions.medals import AWARDS, MISSING_MEDAL, award_flags, meda
 from tallyframe.functions.numbers import (
     DECIMAL_TEXT,
     INTEGER_TEXT,
+    mean_half_up,
     parse_decimal,
     parse_integer,
     parse_year,
@@ -22,6 +23,7 @@ __all__ = [
     "INTEGER_TEXT",
     "MISSING_MEDAL",
     "award_flags",
+    "mean_half_up",
     "medal_or_missing",
     "parse_decimal",
     "parse_integer",

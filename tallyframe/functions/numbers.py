@@ -57,3 +57,18 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 def round_half_up(value: Column | str, scale: int) -> Column:
     """Round half away from zero to ``scale`` decimals (Spark's ``round``)."""
     return F.round(_col(value), scale)
+
+
+# Exact type for averaging measurements. A double sum of values such as 68.1
+# and 68.05 drifts by a few ulps, enough to flip a half-up rounding at the
+# second decimal; in decimal the mean is exact before it is rounded.
+MEAN_DECIMAL = "decimal(30,8)"
+
+
+def mean_half_up(value: Column | str, scale: int) -> Column:
+    """Aggregate: exact mean of the non-null values, rounded half up, as double.
+
+    Null when there are no values. Doubles are converted to decimal through
+    their shortest decimal form, so 68.1 is averaged as exactly 68.1.
+    """
+    return F.round(F.avg(_col(value).cast(MEAN_DECIMAL)), scale).cast("double")

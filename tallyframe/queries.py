@@ -10,9 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import charts, reports
+from tallyframe import schemas
+from tallyframe.functions import parse_year
+from tallyframe.operators.columns import drop_null_rows
+from tallyframe.plans import charts, insights, quality, reports
 from tallyframe.plans.entries import clean_entries as _clean
-from tallyframe.sources.tables import read_committees, read_entries
+from tallyframe.sources.tables import (
+    read_committees,
+    read_entries,
+    read_medal_changes,
+    read_upload_batches,
+)
 
 
 def cleaned(spark: SparkSession, tables_dir: str, award_rule: str = "listed") -> DataFrame:
@@ -22,8 +30,6 @@ def cleaned(spark: SparkSession, tables_dir: str, award_rule: str = "listed") ->
 
 def raw_with_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw entries with only the year parsed, for reports that need no lookup."""
-    from tallyframe.functions import parse_year
-
     return read_entries(spark, tables_dir).withColumn("year", parse_year("year"))
 
 
@@ -84,3 +90,158 @@ def leader_dominant_sports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_sports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.top_sports(event_participation(spark, tables_dir))
+
+
+# Further analyses.
+
+def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.prepared(read_entries(spark, tables_dir))
+
+
+def medal_table_gold_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.medal_table_gold_first(cleaned(spark, tables_dir))
+
+
+def official_medal_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.official_medal_count(cleaned(spark, tables_dir))
+
+
+def games_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.games_summary(cleaned(spark, tables_dir))
+
+
+def athlete_medal_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.athlete_medal_leaders(cleaned(spark, tables_dir))
+
+
+def region_medal_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.region_medal_rate(cleaned(spark, tables_dir))
+
+
+def region_sport_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.region_sport_medals(cleaned(spark, tables_dir))
+
+
+def region_cumulative_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.region_cumulative_medals(medal_tally(spark, tables_dir))
+
+
+def region_first_medal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.region_first_medal(cleaned(spark, tables_dir))
+
+
+def participation_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.participation_growth(cleaned(spark, tables_dir))
+
+
+def sport_gender_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.sport_gender_share(_prepared(spark, tables_dir))
+
+
+def age_profile_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.age_profile_by_sport(_prepared(spark, tables_dir))
+
+
+def body_profile_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.body_profile_by_event(_prepared(spark, tables_dir))
+
+
+def multi_sport_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.multi_sport_athletes(_prepared(spark, tables_dir))
+
+
+def athlete_committee_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.athlete_committee_changes(_prepared(spark, tables_dir))
+
+
+def medal_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.medal_concentration(medal_tally(spark, tables_dir))
+
+
+def sport_popularity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.sport_popularity_trend(_prepared(spark, tables_dir))
+
+
+def region_medal_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.region_medal_moving_average(medal_tally(spark, tables_dir))
+
+
+def career_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.career_streaks(_prepared(spark, tables_dir))
+
+
+def approx_distinct_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.approx_distinct_athletes(raw_with_year(spark, tables_dir))
+
+
+def approx_event_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.approx_event_participation(cleaned(spark, tables_dir))
+
+
+def age_quantiles_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.age_quantiles_by_sport(_prepared(spark, tables_dir))
+
+
+# Data quality.
+
+def clean_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaned(spark, tables_dir)
+
+
+def entries_without_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drop_null_rows(cleaned(spark, tables_dir), schemas.REQUIRED_ENTRY_COLUMNS)
+
+
+def entries_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.entries_deduplicated(read_entries(spark, tables_dir))
+
+
+def duplicate_entry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_entry_report(read_entries(spark, tables_dir))
+
+
+def unmatched_committee_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unmatched_committee_codes(read_entries(spark, tables_dir), read_committees(spark, tables_dir))
+
+
+def team_fallback_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.team_fallback_usage(read_entries(spark, tables_dir), read_committees(spark, tables_dir))
+
+
+def entry_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.entry_quality_profile(read_entries(spark, tables_dir))
+
+
+def athlete_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.athlete_name_variants(read_entries(spark, tables_dir))
+
+
+def event_sex_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_sex_conflicts(read_entries(spark, tables_dir))
+
+
+def region_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.region_codes(read_committees(spark, tables_dir))
+
+
+def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.table_shapes(
+        {
+            "athlete_entries": read_entries(spark, tables_dir),
+            "committees": read_committees(spark, tables_dir),
+            "medal_changes": read_medal_changes(spark, tables_dir),
+            "upload_batches": read_upload_batches(spark, tables_dir),
+        }
+    )
+
+
+def measurement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.measurement_validation(read_entries(spark, tables_dir))
+
+
+def quarantine_invalid_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quarantine_invalid_entries(read_entries(spark, tables_dir))
+
+
+def late_entry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_entry_report(read_entries(spark, tables_dir))
