@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe import schemas
 from tallyframe.functions import parse_year
 from tallyframe.operators.columns import drop_null_rows
-from tallyframe.plans import charts, insights, quality, reports
+from tallyframe.plans import charts, insights, quality, reports, rulings
 from tallyframe.plans.entries import clean_entries as _clean
 from tallyframe.sources.tables import (
     read_committees,
@@ -245,3 +245,17 @@ def quarantine_invalid_entries(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_entry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_entry_report(read_entries(spark, tables_dir))
+
+
+# Medal rulings.
+
+def apply_medal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rulings.apply_medal_changes(cleaned(spark, tables_dir), read_medal_changes(spark, tables_dir))
+
+
+def corrected_medal_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.medal_tally(apply_medal_changes(spark, tables_dir))
+
+
+def medal_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rulings.medal_change_audit(read_entries(spark, tables_dir), read_medal_changes(spark, tables_dir))
