@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe import schemas
 from tallyframe.functions import parse_year
 from tallyframe.operators.columns import drop_null_rows
-from tallyframe.plans import charts, insights, quality, reports, rulings
+from tallyframe.plans import charts, insights, quality, reports, rulings, uploads
 from tallyframe.plans.entries import clean_entries as _clean
+from tallyframe.sources.workspace import fresh_dir
 from tallyframe.sources.tables import (
     read_committees,
     read_entries,
@@ -259,3 +260,26 @@ def corrected_medal_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def medal_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rulings.medal_change_audit(read_entries(spark, tables_dir), read_medal_changes(spark, tables_dir))
+
+
+# Delivered files.
+
+def parse_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.parsed_records(read_upload_batches(spark, tables_dir))
+
+
+def upload_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.upload_batch_audit(read_upload_batches(spark, tables_dir))
+
+
+def infer_upload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.infer_upload_schema(parse_upload_batches(spark, tables_dir))
+
+
+def merge_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the folder's delivered files into a fresh entry store, then read it whole."""
+    committees = read_committees(spark, tables_dir)
+    stored = uploads.merge_upload_batches(
+        spark, fresh_dir(spark, "entry-store"), read_upload_batches(spark, tables_dir), committees
+    )
+    return _clean(read_entries(spark, tables_dir), committees).unionByName(stored)
