@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe import schemas
 from tallyframe.functions import parse_year
 from tallyframe.operators.columns import drop_null_rows
-from tallyframe.plans import charts, insights, quality, reports, rulings, uploads
+from tallyframe.plans import charts, insights, jobs, quality, reports, rulings, uploads
 from tallyframe.plans.entries import clean_entries as _clean
 from tallyframe.sources.workspace import fresh_dir
 from tallyframe.sources.tables import (
@@ -283,3 +283,24 @@ def merge_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, fresh_dir(spark, "entry-store"), read_upload_batches(spark, tables_dir), committees
     )
     return _clean(read_entries(spark, tables_dir), committees).unionByName(stored)
+
+
+# Jobs that write folders: each run gets a fresh folder under the session's
+# shared work folder.
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.publish_reports(
+        spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), fresh_dir(spark, "reports")
+    )
+
+
+def publish_report_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.publish_report_folders(
+        spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), fresh_dir(spark, "report-folders")
+    )
+
+
+def build_chart_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "reports")
+    jobs.publish_reports(spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), root)
+    return jobs.build_chart_datasets(spark, root, f"{root}/charts")
