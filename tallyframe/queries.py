@@ -16,6 +16,7 @@ from tallyframe.operators.columns import drop_null_rows
 from tallyframe.plans import charts, insights, jobs, quality, reports, rulings, uploads
 from tallyframe.plans.entries import clean_entries as _clean
 from tallyframe.sources.workspace import fresh_dir
+from tallyframe.streaming.incremental import load_incrementally, read_loaded
 from tallyframe.sources.tables import (
     read_committees,
     read_entries,
@@ -304,3 +305,14 @@ def build_chart_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "reports")
     jobs.publish_reports(spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), root)
     return jobs.build_chart_datasets(spark, root, f"{root}/charts")
+
+
+# Incremental loading.
+
+def incremental_entry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the folder's feed load by load into a fresh table, then read it whole."""
+    table = fresh_dir(spark, "entry-table")
+    load_incrementally(
+        spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), table, loads_per_commit=8
+    )
+    return read_loaded(spark, table)
