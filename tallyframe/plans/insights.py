@@ -319,3 +319,19 @@ def age_quantiles_by_sport(entries: DataFrame, accuracy: int = QUANTILE_ACCURACY
             F.col("__q")[1].alias("p90_age"),
         )
     )
+
+
+def teammate_components(entries: DataFrame) -> DataFrame:
+    """Networks of athletes linked by sharing a team in an event at a Games.
+
+    One row per non-null id; component is the least id of its network.
+    """
+    from tallyframe.operators.components import connected_components
+
+    nodes = entries.where(F.col("id").isNotNull()).select(F.col("id").alias("node"))
+    memberships = entries.where(
+        F.col("id").isNotNull() & F.col("games").isNotNull() & F.col("event").isNotNull() & F.col("team").isNotNull()
+    ).select(F.col("id").alias("node"), F.struct("games", "event", "team").alias("group"))
+    return connected_components(nodes, memberships).select(
+        F.col("node").alias("id"), "component"
+    )

@@ -316,3 +316,7 @@ def incremental_entry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), table, loads_per_commit=8
     )
     return read_loaded(spark, table)
+
+
+def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.teammate_components(_prepared(spark, tables_dir))
