@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe import schemas
 from tallyframe.functions import parse_year
 from tallyframe.operators.columns import drop_null_rows
-from tallyframe.plans import charts, insights, jobs, quality, reports, rulings, uploads
+from tallyframe.plans import charts, insights, jobs, models, quality, reports, rulings, uploads
 from tallyframe.plans.entries import clean_entries as _clean
 from tallyframe.sources.workspace import fresh_dir
 from tallyframe.streaming.incremental import load_incrementally, read_loaded
@@ -320,3 +320,17 @@ def incremental_entry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.teammate_components(_prepared(spark, tables_dir))
+
+
+# Models.
+
+def medal_chance_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.medal_chance_model(cleaned(spark, tables_dir))
+
+
+def medal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.medal_forecast(cleaned(spark, tables_dir))
+
+
+def measurement_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.measurement_imputation(_prepared(spark, tables_dir))
