@@ -253,32 +253,56 @@ def region_medal_moving_average(tally: DataFrame, span: int = 3) -> DataFrame:
 def career_streaks(entries: DataFrame, max_calendar_rows: int = 100_000) -> DataFrame:
     """Each athlete's longest run of consecutive Games of one season.
 
-    The calendar of a season is its sorted distinct years. Athlete years are
-    numbered by their calendar position; a run is a set of positions whose
-    difference from the athlete's own row number is constant (gaps and
-    islands), so no pairs of rows are ever formed.
+    The calendar of a season is its sorted distinct years; each attended year
+    is replaced by its calendar position (a broadcast join, the calendar being
+    one row per Games). Then one shuffle gathers each athlete's distinct
+    (season, position, year) - at most one per Games, so bounded - and a
+    JVM-side fold over them, sorted, finds the longest run: a run continues
+    while the season stays and the position goes up by one.
     """
-    attended = (
-        entries.where(
-            F.col("id").isNotNull() & F.col("year").isNotNull() & F.col("season").isin("Summer", "Winter")
-        )
-        .select("id", "season", "year")
-        .distinct()
-    )
+    attended = entries.where(
+        F.col("id").isNotNull() & F.col("year").isNotNull() & F.col("season").isin("Summer", "Winter")
+    ).select("id", "season", "year")
     calendar = attended.select("season", "year").distinct()
     calendar = calendar.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("season").orderBy("year"))
+        "pos", F.row_number().over(Window.partitionBy("season").orderBy("year"))
     )
     placed = attended.join(bounded_broadcast(calendar, max_calendar_rows), ["season", "year"])
-    w = Window.partitionBy("id", "season").orderBy("__pos")
-    islands = placed.withColumn("__island", F.col("__pos") - F.row_number().over(w))
-    runs = islands.groupBy("id", "season", "__island").agg(
-        F.count(F.lit(1)).cast("int").alias("best_streak"), F.max("year").alias("streak_end")
+    per_athlete = placed.groupBy("id").agg(
+        F.array_sort(F.collect_set(F.struct("season", "pos", "year"))).alias("games")
+    )
+    start = F.struct(
+        F.lit(None).cast("string").alias("season"),
+        F.lit(None).cast("int").alias("pos"),
+        F.lit(0).alias("run"),
+        F.lit(0).alias("best"),
+        F.lit(None).cast("string").alias("best_season"),
+        F.lit(None).cast("int").alias("best_end"),
     )
-    best = top_per_group(
-        runs, ["id"], [F.desc("best_streak"), F.asc("season"), F.desc("streak_end")], 1
+
+    def step(acc, g):
+        continues = F.coalesce((acc["season"] == g["season"]) & (acc["pos"] + 1 == g["pos"]), F.lit(False))
+        run = F.when(continues, acc["run"] + 1).otherwise(F.lit(1))
+        # Sorted order puts Summer first and later runs of a season after
+        # earlier ones: a longer run wins, an equal run wins only within the
+        # same season (the later one), so Summer keeps ties across seasons.
+        better = (run > acc["best"]) | ((run == acc["best"]) & (acc["best_season"] == g["season"]))
+        return F.struct(
+            g["season"].alias("season"),
+            g["pos"].alias("pos"),
+            run.alias("run"),
+            F.when(better, run).otherwise(acc["best"]).alias("best"),
+            F.when(better, g["season"]).otherwise(acc["best_season"]).alias("best_season"),
+            F.when(better, g["year"]).otherwise(acc["best_end"]).alias("best_end"),
+        )
+
+    folded = per_athlete.select("id", F.aggregate("games", start, step).alias("s"))
+    return folded.select(
+        "id",
+        F.col("s.best").cast("int").alias("best_streak"),
+        F.col("s.best_season").alias("season"),
+        F.col("s.best_end").alias("streak_end"),
     )
-    return best.select("id", "best_streak", "season", "streak_end")
 
 
 def approx_distinct_athletes(entries: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
