@@ -11,11 +11,17 @@ the start is dropped; an empty field is null.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 
-BOM = "﻿"
+# The functions of this module run in Python workers; ship them by value so
+# that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BOM = "\ufeff"
 
 _QUOTED = re.compile(r'"((?:[^"]|"")*)"')
 _PLAIN = re.compile(r"[^,\r\n]*")
