@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.aggregates import pivot_fill
 from tallyframe.operators.joins import restrict_to_top
 from tallyframe.operators.ranking import ranked_head, top_k
 from tallyframe.plans.reports import top_country_order
@@ -37,11 +38,7 @@ def gender_pivot(trends: DataFrame, categories: tuple[str, ...] = ("F", "M")) ->
     Other sex values add to no column but still give their year a row; a
     null year keeps its row.
     """
-    cats = list(categories)
-    wide = trends.groupBy("year").pivot("sex", cats).agg(F.sum("athlete_count"))
-    return wide.na.fill(0, cats).select(
-        "year", *[F.col(c).cast("bigint").alias(c) for c in cats]
-    )
+    return pivot_fill(trends, "year", "sex", "athlete_count", categories)
 
 
 def leader_dominant_sports(dominant: DataFrame, top: DataFrame, k: int = 20) -> DataFrame:
