@@ -205,14 +205,22 @@ def multi_sport_athletes(entries: DataFrame) -> DataFrame:
 
 
 def athlete_committee_changes(entries: DataFrame) -> DataFrame:
-    """Athletes entered under several codes, with the code of their earliest year."""
-    several = _ids_with_several(entries, "noc", "codes", "code_count")
-    first = (
-        entries.where(F.col("id").isNotNull() & F.col("noc").isNotNull() & F.col("year").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct("year", "noc")).getField("noc").alias("first_code"))
+    """Athletes entered under several codes, with the code of their earliest year.
+
+    One aggregation per id: the set of codes and the least (year, code) pair.
+    """
+    coded = entries.where(F.col("id").isNotNull() & F.col("noc").isNotNull())
+    earliest = F.when(F.col("year").isNotNull(), F.struct("year", "noc"))
+    return (
+        coded.groupBy("id")
+        .agg(
+            F.array_sort(F.collect_set("noc")).alias("codes"),
+            F.min(earliest).getField("noc").alias("first_code"),
+        )
+        .withColumn("code_count", F.size("codes"))
+        .where(F.col("code_count") >= 2)
+        .select("id", "codes", "code_count", "first_code")
     )
-    return several.join(first, "id", "left").select("id", "codes", "code_count", "first_code")
 
 
 def medal_concentration(tally: DataFrame, leaders: int = 10) -> DataFrame:
