@@ -10,7 +10,7 @@ outer spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,10 +68,10 @@ def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -
 def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list | None = None) -> int:
     """Write df as a CSV folder at path, replacing an earlier one; return its rows.
 
-    The row count is observed while writing, so no second pass is needed.
     ``single_file`` gathers the rows into one part file (the last aggregation
     still runs in parallel before that); ``order`` sorts the rows of the file.
-    Write errors propagate.
+    Write errors propagate. The row count is read from the written folder,
+    which is a report, so the count does not recompute the report.
     """
     out = df
     if single_file:
@@ -80,12 +80,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list |
             out = out.sortWithinPartitions(*order)
     elif order:
         out = out.orderBy(*order)
-    # Observed above the sort, so the sampling pass of a global sort is not counted.
-    obs = Observation()
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.mode("overwrite").options(**_DIALECT).option("emptyValue", '""')
-    writer.csv(path)
-    return int(obs.get["rows"])
+    out.write.mode("overwrite").options(**_DIALECT).option("emptyValue", '""').csv(path)
+    written = (
+        df.sparkSession.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
+        .options(**_DIALECT)
+        .option("multiLine", "true")
+        .csv(path)
+    )
+    return written.count()
 
 
 def load_report(spark: SparkSession, path: str, schema: T.StructType, report: str) -> DataFrame:
