@@ -253,3 +253,26 @@ def late_entry_report(raw: DataFrame, late_after_days: int = 7, max_broadcast_ro
     )
     delay = (F.unix_micros("last_load") - F.unix_micros("first_load")) / F.lit(float(_DAY_MICROS))
     return counted.select("games", "first_load", "last_load", "rows", "late_rows", delay.alias("max_delay_days"))
+
+
+def event_medal_conflicts(entries: DataFrame) -> DataFrame:
+    """Events of a Games where one medal colour went to more than one region.
+
+    Per (games, event) with medal rows: the number of distinct regions holding
+    each colour. In an event with one winner per colour a second region for a
+    colour points at a tie, a reallocation or a data error, so such events are
+    listed for review. Cleaned entries in; rows with a null games or event
+    are not events and are left out.
+    """
+    medals = entries.where(
+        (F.col("is_medalist") == 1) & F.col("games").isNotNull() & F.col("event").isNotNull()
+    )
+    per_event = medals.groupBy("games", "event").agg(
+        *[
+            F.count_distinct(F.when(F.col(c) == 1, F.col("region_name"))).alias(f"{c}_regions")
+            for c in ("gold", "silver", "bronze")
+        ]
+    )
+    return per_event.where(
+        (F.col("gold_regions") > 1) | (F.col("silver_regions") > 1) | (F.col("bronze_regions") > 1)
+    )

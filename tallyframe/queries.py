@@ -334,3 +334,7 @@ def medal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measurement_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.measurement_imputation(_prepared(spark, tables_dir))
+
+
+def event_medal_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.event_medal_conflicts(cleaned(spark, tables_dir))
