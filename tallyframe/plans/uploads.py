@@ -8,7 +8,7 @@ resent files, inferring types and merging into the entry store - is Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,15 +85,14 @@ def first_deliveries(batches: DataFrame) -> DataFrame:
 
     Files with identical bodies are one delivery; the first is the earliest
     received, then the smallest batch_id. Files are grouped by a SHA-256 of
-    the body, so bodies are not shuffled.
+    the body, so bodies are not shuffled, and the first file per body is an
+    aggregate joined back, so a body resent many times is never gathered.
     """
-    w = Window.partitionBy("__digest").orderBy("received_at", "batch_id")
-    return batches.select(
-        "batch_id",
-        "file_name",
-        "received_at",
-        F.sha2("body", 256).alias("__digest"),
-    ).withColumn("first_batch_id", F.first("batch_id").over(w))
+    files = batches.select("batch_id", "file_name", "received_at", F.sha2("body", 256).alias("__digest"))
+    firsts = files.groupBy("__digest").agg(
+        F.min(F.struct("received_at", "batch_id")).getField("batch_id").alias("first_batch_id")
+    )
+    return files.join(firsts, "__digest")
 
 
 def upload_batch_audit(batches: DataFrame) -> DataFrame:
