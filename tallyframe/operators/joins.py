@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when df has at most max_rows rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint df for broadcast if it has at most max_rows rows, else return it as is.
 
     The check reads at most max_rows + 1 rows, so it costs little even when
     the side is large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def lookup_join(
@@ -34,16 +37,22 @@ def lookup_join(
     lookup_key: str,
     cols: Sequence[str],
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left outer equi-join that adds ``cols`` of the lookup to every fact row.
 
     Unmatched and null keys keep their row with null lookup columns. Keys are
     compared exactly (case matters). A duplicated lookup key would multiply
     fact rows, as any equi-join does; the caller's lookup must be unique.
+    ``broadcast`` True or False records a size check the caller already made
+    (for a job that joins the same lookup many times); None checks here.
     """
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     side = lookup.select(F.col(lookup_key).alias("__lookup_key"), *cols)
-    side = bounded_broadcast(side, max_broadcast_rows)
+    if broadcast is None:
+        side = bounded_broadcast(side, max_broadcast_rows)
+    elif broadcast:
+        side = F.broadcast(side)
     return fact.join(side, key == F.col("__lookup_key"), "left").drop("__lookup_key")
 
 

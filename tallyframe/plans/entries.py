@@ -27,6 +27,7 @@ def clean_entries(
     committees: DataFrame,
     award_rule: str = "listed",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_lookup: bool | None = None,
 ) -> DataFrame:
     """Clean raw entries and attach regions and medal flags.
 
@@ -34,6 +35,7 @@ def clean_entries(
     the declared schemas first, which raises one error naming every missing
     required column. ``award_rule`` is "listed" (Gold, Silver or Bronze
     exactly) or "not_sentinel" (anything but a missing medal).
+    ``broadcast_lookup`` passes on a size check the caller already made.
     """
     raw = conform(raw, schemas.RAW_ENTRIES, schemas.REQUIRED_ENTRY_COLUMNS, "entries")
     committees = conform(
@@ -54,6 +56,7 @@ def clean_entries(
         "noc",
         ["__region"],
         max_broadcast_rows,
+        broadcast_lookup,
     )
     flags = award_flags("medal", award_rule)
     return joined.select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe import schemas
+from tallyframe.operators.joins import is_small
 from tallyframe.plans.entries import clean_entries
 
 log = logging.getLogger(__name__)
@@ -81,13 +82,14 @@ def load_incrementally(
     early (the next call resumes where this one ended).
     """
     todo = pending_loads(raw, last_committed(spark, table))
+    small_lookup = is_small(committees)
     commits = 0
     for start in range(0, len(todo), loads_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
         chunk = todo[start:start + loads_per_commit]
         ids = [bid for _, bid in chunk]
-        rows = clean_entries(raw.where(F.col("batch_id").isin(ids)), committees)
+        rows = clean_entries(raw.where(F.col("batch_id").isin(ids)), committees, broadcast_lookup=small_lookup)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
