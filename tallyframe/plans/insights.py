@@ -16,9 +16,13 @@ from tallyframe.functions.numbers import MEAN_DECIMAL
 from tallyframe.operators.joins import bounded_broadcast
 from tallyframe.operators.ranking import competition_rank, top_k, top_per_group
 
-# Relative standard deviation of the approximate distinct counts: 0.5%, so the
-# 2% error budget is four standard deviations wide.
-APPROX_RSD = 0.005
+# Size of the HyperLogLog sketches behind the approximate distinct counts:
+# 2^16 slots, a relative standard error of about 0.4% for large groups. The
+# sketches (Apache DataSketches HLL) keep exact coupon lists while a group is
+# small and grow to the full table only when it is large, so a report with
+# many small groups stays cheap in memory and near exact where it matters.
+# Sketches also merge, so per-partition or per-day sketches can be rolled up.
+SKETCH_LG_K = 16
 
 # Relative rank error of approximate quantiles: 1/10000.
 QUANTILE_ACCURACY = 10_000
@@ -313,14 +317,17 @@ def career_streaks(entries: DataFrame, max_calendar_rows: int = 100_000) -> Data
     )
 
 
-def approx_distinct_athletes(entries: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct ids per (year, sex) with a HyperLogLog++ sketch."""
-    return entries.groupBy("year", "sex").agg(
-        F.approx_count_distinct("id", rsd).alias("athlete_count")
-    )
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Aggregate: estimated distinct non-null values of ``col`` (0 when none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_distinct_athletes(entries: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct ids per (year, sex) from a HyperLogLog sketch."""
+    return entries.groupBy("year", "sex").agg(approx_distinct("id", lg_k).alias("athlete_count"))
 
 
-def approx_event_participation(entries: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_event_participation(entries: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Event participation with estimated distinct athletes and regions.
 
     One aggregation without the per-distinct row expansion that exact
@@ -329,8 +336,8 @@ def approx_event_participation(entries: DataFrame, rsd: float = APPROX_RSD) -> D
     return (
         entries.groupBy("sport", "event", "year")
         .agg(
-            F.approx_count_distinct("id", rsd).alias("num_athletes"),
-            F.approx_count_distinct("region_name", rsd).alias("num_countries"),
+            approx_distinct("id", lg_k).alias("num_athletes"),
+            approx_distinct("region_name", lg_k).alias("num_countries"),
             F.sum("is_medalist").cast("int").alias("medals_awarded"),
         )
         .withColumn("medal_rate", round_half_up(safe_ratio("medals_awarded", "num_athletes"), 4))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tallyframe import queries
 from tallyframe.plans.reference_sql import reference_sql
 from tests.compare import duck
@@ -25,9 +27,11 @@ def test_approx_distinct_athletes(spark, sf001):
     assert not bad, bad[:5]
 
 
-def test_approx_event_participation(spark, sf001):
-    got = {(r.sport, r.event, r.year): r for r in queries.approx_event_participation(spark, sf001).collect()}
-    exact = {(r[0], r[1], r[2]): r for r in duck(sf001).sql(reference_sql("event_participation")).fetchall()}
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_approx_event_participation(spark, data_root, which):
+    tables_dir = str(data_root / which)
+    got = {(r.sport, r.event, r.year): r for r in queries.approx_event_participation(spark, tables_dir).collect()}
+    exact = {(r[0], r[1], r[2]): r for r in duck(tables_dir).sql(reference_sql("event_participation")).fetchall()}
     assert set(got) == set(exact)
     for k, e in exact.items():
         g = got[k]
