@@ -3,7 +3,8 @@
 Nodes that share a group are linked, and links chain. Instead of forming
 the pairs inside each group (quadratic in the group's size), labels flow
 through the groups: each group takes the least label of its nodes, each node
-the least label of its groups, until no label changes. Every round is two
+the least label of its groups and then its label's own label, until no label
+changes. Every round is two
 aggregations with map-side combining, so a group holding a large share of
 the nodes is reduced before it is shuffled; each round's labels are saved to
 reliable storage so the plan stays short.
@@ -37,12 +38,24 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     for round_no in range(1, MAX_ROUNDS + 1):
         group_labels = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("group_label"))
         offered = edges.join(group_labels, "group").groupBy("node").agg(F.min("group_label").alias("offered"))
-        updated = labels.join(offered, "node", "left").select(
+        proposed = labels.join(offered, "node", "left").select(
             "node",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.col("offered") < F.col("label")).alias("changed"),
+            F.col("label").alias("before"),
+            F.least("label", F.coalesce("offered", "label")).alias("proposed"),
+        )
+        # Pointer jumping: a label is itself a node of the same component, so
+        # a node may also take its label's label. Long chains then collapse in
+        # a logarithmic number of rounds instead of one hop per round.
+        parents = labels.select(F.col("node").alias("__parent"), F.col("label").alias("__parent_label"))
+        jumped = proposed.join(parents, F.col("proposed") == F.col("__parent"), "left").select(
+            "node",
+            "before",
+            F.least("proposed", F.coalesce("__parent_label", "proposed")).alias("label"),
+        )
+        updated = save_round(
+            jumped.select("node", "label", (F.col("label") < F.col("before")).alias("changed")),
+            "component-labels",
         )
-        updated = save_round(updated, "component-labels")
         changed = updated.where(F.col("changed")).count()
         labels = updated.drop("changed")
         log.info("components round %d: %d labels changed", round_no, changed)
