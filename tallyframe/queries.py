@@ -187,7 +187,10 @@ def age_quantiles_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Data quality.
 
 def clean_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned(spark, tables_dir)
+    """Clean the feed, write it as a table in a fresh folder and read the table."""
+    path = fresh_dir(spark, "cleaned-entries")
+    jobs.write_clean_entries(read_entries(spark, tables_dir), read_committees(spark, tables_dir), path)
+    return spark.read.schema(schemas.CLEAN_ENTRIES).parquet(path)
 
 
 def entries_without_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +245,10 @@ def measurement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_invalid_entries(read_entries(spark, tables_dir))
+    """Split the feed into passing and quarantined tables; read the quarantine."""
+    root = fresh_dir(spark, "validation")
+    quality.write_quarantine(read_entries(spark, tables_dir), f"{root}/passing", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def late_entry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,12 +257,20 @@ def late_entry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Medal rulings.
 
-def apply_medal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corrected_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned entries with medal rulings applied (lazy, nothing written)."""
     return rulings.apply_medal_changes(cleaned(spark, tables_dir), read_medal_changes(spark, tables_dir))
 
 
+def apply_medal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the rulings, write the corrected entries as a table and read it."""
+    path = fresh_dir(spark, "corrected-entries")
+    rulings.write_corrected_entries(corrected_entries(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 def corrected_medal_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.medal_tally(apply_medal_changes(spark, tables_dir))
+    return reports.medal_tally(corrected_entries(spark, tables_dir))
 
 
 def medal_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
