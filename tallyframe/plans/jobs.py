@@ -52,12 +52,23 @@ def _entries_table(spark: SparkSession, raw: DataFrame, committees: DataFrame, r
     return spark.read.schema(schemas.CLEAN_ENTRIES).parquet(path)
 
 
-def publish_reports(spark: SparkSession, raw: DataFrame, committees: DataFrame, root: str) -> DataFrame:
-    """Clean once, compute the six reports and write each as a CSV folder under root.
-
-    A rerun replaces every folder, so a run restarted after a stop leaves the
+def publish_reports(
+    spark: SparkSession,
+    raw: DataFrame,
+    committees: DataFrame,
+    root: str,
+    names: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Clean once, compute the reports and write each as a CSV folder under root.
+
+    ``names`` picks reports out of REPORT_SCHEMAS (all six by default). A
+    rerun replaces every folder, so a run restarted after a stop leaves the
     same files. Returns (report, rows, columns) per report.
     """
+    wanted = tuple(REPORT_SCHEMAS) if names is None else tuple(names)
+    unknown = set(wanted) - set(REPORT_SCHEMAS)
+    if unknown:
+        raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
     entries = _entries_table(spark, raw, committees, root)
     tally = reports.medal_tally(entries).persist()
     try:
@@ -74,6 +85,8 @@ def publish_reports(spark: SparkSession, raw: DataFrame, committees: DataFrame,
         }
         shapes = []
         for name, (df, order) in built.items():
+            if name not in wanted:
+                continue
             rows = write_csv(df, f"{root}/{name}", order=order)
             log.info("wrote %s: %d rows, %d columns", name, rows, len(df.columns))
             shapes.append((name, rows, len(df.columns)))
