@@ -374,3 +374,19 @@ def teammate_components(entries: DataFrame) -> DataFrame:
     return connected_components(nodes, memberships).select(
         F.col("node").alias("id"), "component"
     )
+
+
+def athlete_region_history(entries: DataFrame) -> DataFrame:
+    """Athletes who competed for more than one region, one row per (id, region).
+
+    first_year and last_year bound the athlete's known years for that region
+    (null when none is known) and entries counts the rows. The window runs
+    over the aggregated (id, region) rows, a handful per athlete.
+    """
+    per_region = (
+        entries.where(F.col("id").isNotNull() & F.col("region_name").isNotNull())
+        .groupBy("id", "region_name")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("entries"))
+    )
+    regions = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return per_region.withColumn("__regions", regions).where(F.col("__regions") >= 2).drop("__regions")

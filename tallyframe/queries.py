@@ -352,3 +352,7 @@ def measurement_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_medal_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.event_medal_conflicts(cleaned(spark, tables_dir))
+
+
+def athlete_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.athlete_region_history(cleaned(spark, tables_dir))
