@@ -4,6 +4,10 @@
     python -m tallyframe folders  TABLES_DIR OUT_DIR   # four reports, one CSV file each
     python -m tallyframe charts   REPORTS_DIR OUT_DIR  # chart datasets from written reports
     python -m tallyframe show     TABLES_DIR QUERY     # print one query's result
+    python -m tallyframe publish-csv FACT_CSV LOOKUP_CSV OUT_DIR
+                                   # the six reports from raw CSV files: the
+                                   # entry file may hold quoted line breaks,
+                                   # the lookup may end records in a bare CR
 
 The session comes from the environment (spark-submit or defaults); its
 settings are used as they are.
@@ -18,14 +22,16 @@ from pyspark.sql import SparkSession
 
 from tallyframe import queries
 from tallyframe.plans import jobs
+from tallyframe.sources.csv_files import read_csv
 from tallyframe.sources.tables import read_committees, read_entries
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("command", choices=["publish", "folders", "charts", "show"])
+    parser.add_argument("command", choices=["publish", "folders", "charts", "show", "publish-csv"])
     parser.add_argument("source")
     parser.add_argument("target")
+    parser.add_argument("extra", nargs="?")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"tallyframe-{args.command}").getOrCreate()
@@ -35,6 +41,11 @@ def main(argv: list[str] | None = None) -> None:
         out = jobs.publish_report_folders(
             spark, read_entries(spark, args.source), read_committees(spark, args.source), args.target
         )
+    elif args.command == "publish-csv":
+        if not args.extra:
+            parser.error("publish-csv needs FACT_CSV LOOKUP_CSV OUT_DIR")
+        fact = read_csv(spark, args.source, multiline=True)
+        out = jobs.publish_reports(spark, fact, read_csv(spark, args.target), args.extra)
     elif args.command == "charts":
         out = jobs.build_chart_datasets(spark, args.source, args.target)
     else:

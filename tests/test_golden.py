@@ -113,3 +113,17 @@ def test_script_medal_rule(archive):
     assert (1996, "Corvia", 0, 0, 0, 0, 1) in tally
     careers = {r.id: r.total_medals for r in reports.career_summary(entries).collect()}
     assert careers[1] == 3 and careers[4] == 1
+
+
+def test_publish_from_csv_files(spark, tmp_path):
+    from tallyframe.__main__ import main
+    from tallyframe.plans import jobs
+
+    (tmp_path / "lookup.csv").write_text(LOOKUP.replace("\n", "\r"))
+    (tmp_path / "fact.csv").write_text(FACT)
+    out = tmp_path / "reports"
+    main(["publish-csv", str(tmp_path / "fact.csv"), str(tmp_path / "lookup.csv"), str(out)])
+    reloaded = jobs.reload_reports(spark, str(out))
+    top = [tuple(r) for r in reloaded["top_countries_all_time"].collect()]
+    assert top == [("Avalon", 3), (BN, 2), ("NA", 2), ("Farland", 1)]
+    assert reloaded["athlete_career_summary"].count() == 7
