@@ -1,10 +1,10 @@
 """Incremental loading of the entry feed into the cleaned entry table.
 
 Loads are the groups of feed rows sharing a batch_id, taken in order of
-arrival (loaded_at, then batch_id). Each commit cleans one or more whole
-loads and writes them into the table with dynamic partition overwrite,
-partitioned by batch_id; only then is the commit recorded in the table's
-progress log. A restart resumes after the last recorded load and rewrites any
+arrival (loaded_at, then batch_id). The pending loads are cleaned once into
+a staging table; each commit then writes one or more whole loads into the
+table with dynamic partition overwrite, partitioned by batch_id, and only
+then records the commit in the table's progress log. A restart resumes after the last recorded load and rewrites any
 partition a stopped commit may have left behind, so every load appears in
 full exactly once.
 """
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe import schemas
-from tallyframe.operators.joins import is_small
+from tallyframe.operators.joins import bounded_broadcast, is_small
 from tallyframe.plans.entries import clean_entries
+from tallyframe.sources.workspace import fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -75,21 +76,29 @@ def load_incrementally(
 ) -> int:
     """Append the pending loads of the feed to ``table``; return the commits made.
 
-    Each commit takes ``loads_per_commit`` whole loads. Its rows are selected
-    with ``batch_id IN (...)``, which Parquet row-group statistics turn into a
-    read of only the row groups holding those loads when the feed is stored
-    in arrival order, as a feed written load by load is. ``max_commits`` stops
-    early (the next call resumes where this one ended).
+    The pending loads are cleaned in one pass into a staging table of this
+    run, partitioned by batch_id; each commit then reads only its loads'
+    partitions, so the whole backlog costs one scan of the feed however it is
+    laid out. Each commit takes ``loads_per_commit`` whole loads.
+    ``max_commits`` stops early (the next call resumes where this one ended).
     """
     todo = pending_loads(raw, last_committed(spark, table))
+    if not todo:
+        return 0
     small_lookup = is_small(committees)
+    pending = spark.createDataFrame([(bid,) for _, bid in todo], "batch_id bigint")
+    stage = fresh_dir(spark, "incremental-stage")
+    clean_entries(
+        raw.join(bounded_broadcast(pending), "batch_id", "left_semi"), committees, broadcast_lookup=small_lookup
+    ).write.partitionBy("batch_id").parquet(stage)
+    staged = spark.read.schema(schemas.CLEAN_ENTRIES).parquet(stage)
     commits = 0
     for start in range(0, len(todo), loads_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
         chunk = todo[start:start + loads_per_commit]
         ids = [bid for _, bid in chunk]
-        rows = clean_entries(raw.where(F.col("batch_id").isin(ids)), committees, broadcast_lookup=small_lookup)
+        rows = staged.where(F.col("batch_id").isin(ids)).select(*[f.name for f in schemas.CLEAN_ENTRIES.fields])
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
