@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,30 +33,44 @@ def medal_chance_model(entries: DataFrame, reg_param: float = 0.01) -> DataFrame
     """Each entry's modelled probability of a medal from age, height, weight, sex, sport and region.
 
     A logistic regression is fitted on the entries of athletes outside the
-    held-out share; every entry, held out or not, gets a probability. Missing
-    measurements are filled with the fitting rows' means; unseen categories
-    get their own slot. Returns id, games, event, sport, region_name, sex,
-    is_medalist, held_out and medal_probability.
+    held-out share; every entry, held out or not, gets a probability.
+    Measurements are rounded to whole years, centimetres and kilograms and the
+    fitting rows are grouped by (features, label) with their count as the
+    instance weight, so the optimiser's passes run over a table whose size
+    follows the distinct feature combinations, not the feed. Missing
+    measurements take the fitting rows' mean; unseen categories get their own
+    slot. Returns id, games, event, sport, region_name, sex, is_medalist,
+    held_out and medal_probability.
     """
     data = entries.select(
-        "id", "games", "event", *CATEGORY_FEATURES, *NUMERIC_FEATURES,
+        "id", "games", "event", *CATEGORY_FEATURES,
+        *[F.round(c).alias(c) for c in NUMERIC_FEATURES],
         F.col("is_medalist").cast("double").alias("label"),
         _held_out().alias("held_out"),
     ).withColumns({c: F.coalesce(F.col(c), F.lit("(missing)")) for c in CATEGORY_FEATURES})
+    fitting = data.where(~F.col("held_out"))
+    means = fitting.agg(*[F.avg(c).alias(c) for c in NUMERIC_FEATURES]).first().asDict()
+    fill = {c: float(v) if v is not None else 0.0 for c, v in means.items()}
+    features = [*CATEGORY_FEATURES, *NUMERIC_FEATURES]
+    weighted = (
+        fitting.na.fill(fill)
+        .groupBy(*features, "label")
+        .agg(F.count(F.lit(1)).cast("double").alias("__rows"))
+    )
     indexed = [f"{c}__idx" for c in CATEGORY_FEATURES]
     encoded = [f"{c}__vec" for c in CATEGORY_FEATURES]
-    filled = [f"{c}__filled" for c in NUMERIC_FEATURES]
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=list(CATEGORY_FEATURES), outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=filled, strategy="mean"),
-            VectorAssembler(inputCols=filled + encoded, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50),
+            VectorAssembler(inputCols=list(NUMERIC_FEATURES) + encoded, outputCol="features"),
+            LogisticRegression(
+                featuresCol="features", labelCol="label", weightCol="__rows", regParam=reg_param, maxIter=50
+            ),
         ]
     )
-    model = pipeline.fit(data.where(~F.col("held_out")))
-    scored = model.transform(data)
+    model = pipeline.fit(weighted)
+    scored = model.transform(data.na.fill(fill))
     return scored.select(
         "id", "games", "event", "sport", "region_name", "sex",
         F.col("label").cast("int").alias("is_medalist"),
