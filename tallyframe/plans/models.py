@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import mean_half_up
+from tallyframe.operators.joins import bounded_broadcast
+from tallyframe.operators.lineage import save_round
 
 # Share of athletes (by id hash) held out from fitting, in tenths.
 HELD_OUT_TENTHS = 2
@@ -133,33 +135,41 @@ def medal_forecast(entries: DataFrame, history: int = 5, cycle_years: int = 4) -
     )
 
 
-def measurement_imputation(entries: DataFrame) -> DataFrame:
+def measurement_imputation(entries: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Entries with missing height and weight filled from comparable athletes.
 
     A missing value takes the mean (1 decimal, half up) of the known values of
     the same sex, sport and event; failing that the same sex and sport;
     failing that the same sex. ``height_source`` and ``weight_source`` say
     which: measured, event, sport, sex, or null when nothing was known.
-    Means are grouped aggregates joined back by key, not windows, so a large
-    group never lands in one task.
+
+    All three levels of means come from one rollup aggregation, saved once;
+    each level has one row per group, so after a size check it is broadcast
+    and the entries are filled in a single pass without being shuffled.
     """
-    levels = {"event": ["sex", "sport", "event"], "sport": ["sex", "sport"], "sex": ["sex"]}
+    levels = {"event": (0, ["sex", "sport", "event"]), "sport": (1, ["sex", "sport"]), "sex": (3, ["sex"])}
+    rolled = entries.rollup("sex", "sport", "event").agg(
+        F.grouping_id().alias("__level"),
+        mean_half_up("height", 1).alias("__h"),
+        mean_half_up("weight", 1).alias("__w"),
+    )
+    rolled = save_round(rolled, "imputation-means")
     out = entries
-    for level, keys in levels.items():
+    for level, (gid, keys) in levels.items():
         renamed = {k: f"__{level}_{k}" for k in keys}
-        means = entries.groupBy(*keys).agg(
-            mean_half_up("height", 1).alias(f"__h_{level}"), mean_half_up("weight", 1).alias(f"__w_{level}")
-        ).withColumnsRenamed(renamed)
+        means = (
+            rolled.where(F.col("__level") == gid)
+            .select(*keys, F.col("__h").alias(f"__h_{level}"), F.col("__w").alias(f"__w_{level}"))
+            .withColumnsRenamed(renamed)
+        )
         cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()]
-        out = out.join(means, cond, "left").drop(*renamed.values())
+        out = out.join(bounded_broadcast(means, max_broadcast_rows), cond, "left").drop(*renamed.values())
     cols = {}
     for short, measure in (("h", "height"), ("w", "weight")):
         source = F.when(F.col(measure).isNotNull(), "measured")
-        value = F.col(measure)
         for level in levels:
             source = source.when(F.col(f"__{short}_{level}").isNotNull(), level)
-        value = F.coalesce(F.col(measure), *[F.col(f"__{short}_{level}") for level in levels])
-        cols[measure] = value
+        cols[measure] = F.coalesce(F.col(measure), *[F.col(f"__{short}_{level}") for level in levels])
         cols[f"{measure}_source"] = source
     drop = [f"__{s}_{lv}" for s in ("h", "w") for lv in levels]
     return out.withColumns(cols).drop(*drop)
