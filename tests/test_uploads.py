@@ -143,3 +143,34 @@ def test_merge_query_includes_feed_rows(spark, sf001):
     feed = queries.clean_entries(spark, sf001)
     extra = uploads.counted_records(read_upload_batches(spark, sf001))
     assert merged.count() == feed.count() + extra.count()
+
+
+def test_malformed_records_and_incomplete_headers_are_set_aside(spark):
+    import datetime as dt
+
+    # Made-up delivered files: one with its header in another order and a
+    # short record, one whose header lacks the medal column.
+    header = ",".join(reversed([f.upper() for f in FIELDS]))
+    good = "\r".join(
+        [
+            BOM + header,
+            ",".join(reversed(["7", "Ann", "F", "20", "NA", "NA", "T", "AAA", "2000 Summer", "2000",
+                               "Summer", "C", "Judo", "Judo Women's Open", "Gold"])),
+            "",
+            "1,2,3",
+        ]
+    )
+    bad = "\n".join([",".join(FIELDS[:-1]), ",".join(["x"] * 14)])
+    batches = spark.createDataFrame(
+        [(1, "good.csv", dt.datetime(2025, 1, 1), good), (2, "bad.csv", dt.datetime(2025, 1, 2), bad)],
+        schemas.UPLOAD_BATCHES,
+    )
+    records, malformed, rejected = uploads.parse_upload_batches(batches)
+    rows = records.collect()
+    assert len(rows) == 1 and rows[0].batch_id == 1 and rows[0].record_no == 1
+    assert rows[0].id == "7" and rows[0].medal == "Gold" and rows[0].height == "NA"
+    assert [tuple(r) for r in malformed.collect()] == [(1, 2, "1,2,3")]
+    assert [tuple(r) for r in rejected.collect()] == [(2, "bad.csv")]
+    audit = {r.batch_id: r for r in uploads.upload_batch_audit(batches).collect()}
+    assert audit[1].header_ok and not audit[2].header_ok
+    assert (audit[1].records, audit[1].malformed) == (2, 1)
