@@ -134,3 +134,22 @@ def test_csv_line_ends_and_na(spark, tmp_path):
     (tmp_path / "typed.csv").write_text("a,b\nNA,1\n3,2\n")
     inferred = read_csv_inferred(spark, str(tmp_path / "typed.csv"))
     assert dict(inferred.dtypes) == {"a": "string", "b": "int"}
+
+
+def test_cleaning_with_columns_missing(spark):
+    from tallyframe.plans.entries import clean_entries
+    from tallyframe.plans.reports import career_summary
+
+    # Made-up feed without medal and age columns, in upper case, with an extra column.
+    feed = spark.createDataFrame(
+        [(1, "A", "F", "T", "AAA", "2000", "Judo", "Open", "x")],
+        "ID bigint, NAME string, SEX string, TEAM string, NOC string, YEAR string, SPORT string, EVENT string, EXTRA string",
+    )
+    lookup = spark.createDataFrame([("AAA", "Avalon", None)], "noc string, region string, notes string")
+    entries = clean_entries(feed, lookup)
+    row = entries.first()
+    assert (row.medal, row.is_medalist, row.gold, row.region_name, row.year) == ("None", 0, 0, "Avalon", 2000)
+    assert "extra" not in entries.columns
+    assert career_summary(entries).first().avg_age_at_comp is None
+    with pytest.raises(MissingColumnsError, match="team"):
+        clean_entries(feed.drop("TEAM"), lookup)
