@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyframe.llm.co_training import fit_quality_classifier, score_quality
+from tallyframe.llm.language import fit_languages, identify_languages
 from tallyframe.llm.line_dedup import remove_repeated_lines
 from tallyframe.llm.mixing import mixing_amounts
+from tallyframe.llm.packing import pack_documents
 from tallyframe.llm.quality_rules import fit_quality_rules, quality_verdicts
 from tallyframe.llm.sharding import assign_shards
 from tallyframe.llm.tables import read_table
@@ -20,6 +26,8 @@ URL_RULES = (
 )
 
 SHARDS = 24
+# A file in the folder that TOKENIZER_DIR names.
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +54,31 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mixing_amounts(read_table(spark, tables_dir, "documents"))
+
+
+def packing_tokenizer() -> str:
+    """Path of the packing tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER)
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences, with checksums of the ids."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), packing_tokenizer())
+    length = (F.octet_length("ids") / 4).cast("bigint")
+    return pieces.select(
+        "doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document from its content and its metadata."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_quality(docs, fit_quality_classifier(docs, read_table(spark, tables_dir, "labels")))
