@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 
 from tallyframe import queries
-from tallyframe.operators.components import connected_components
+from tallyframe.operators.components import _with_least, connected_components, linked_components
 
 
 def _union_find(ids, groups):
@@ -53,3 +53,14 @@ def test_long_chain_and_singletons(spark):
     assert all(got[i] == 10 for i in range(10, 30))
     assert got[100] == got[101] == got[102] == 100
     assert got[7] == 7
+
+
+def test_node_with_most_links_is_not_gathered(spark):
+    # Made-up graph: one hub holds most links, so it takes the broadcast path; a chain hangs on it.
+    links = [(0, i) for i in range(1, 300)] + [(i, i + 1) for i in range(300, 320)] + [(5, 310), (900, 901)]
+    frame = spark.createDataFrame(links, "a bigint, b bigint")
+    got = {r.node: r.component for r in linked_components(frame, hot_links=20).collect()}
+    assert got == {i: 0 for i in range(321)} | {900: 900, 901: 900}
+    split = _with_least(frame, len(links), hot_links=20)
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().toString()
+    assert split.count() == len(links)
