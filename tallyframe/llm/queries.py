@@ -14,6 +14,7 @@ from tallyframe.llm.mixing import mixing_amounts
 from tallyframe.llm.packing import pack_documents
 from tallyframe.llm.quality_rules import fit_quality_rules, quality_verdicts
 from tallyframe.llm.sharding import assign_shards
+from tallyframe.llm.similarity_join import similarity_classes
 from tallyframe.llm.tables import read_table
 from tallyframe.llm.url_filter import Rule, judge_urls
 
@@ -82,3 +83,8 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document from its content and its metadata."""
     docs = read_table(spark, tables_dir, "documents")
     return score_quality(docs, fit_quality_classifier(docs, read_table(spark, tables_dir, "labels")))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return similarity_classes(read_table(spark, tables_dir, "documents"))
