@@ -9,7 +9,10 @@ other out. If a window comes out over capacity, the number of windows rises.
 from __future__ import annotations
 
 import heapq
+import zlib
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +20,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tallyframe.llm.words import Texts, portions
+
 SEQUENCE_TOKENS = 2048
 # Remainders are cut to pieces of at most this many tokens: smaller pieces even
 # out better, larger ones keep more of a text together.
 PIECE_TOKENS = 512
 # Remainders are packed whenever they would fill about so many windows.
-WINDOWS_AT_ONCE = 128
+WINDOWS_AT_ONCE = 64
 END_ID = 1
+# Larger portions have fewer different words each.
+TOKENISED_BYTES = 1 << 21
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
-_MARKS = ".,;:!?#*$%&|<>()"
-_SPACES = str.maketrans("\t\n\v\f\r", "     ")
+_LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[*range(ord("a"), ord("z") + 1)]] = True
+_MARK[[*b".,;:!?#*$%&()"]] = True
 
 
 def balanced_partition(sizes: Sequence[int], parts: int) -> list[list[int]]:
@@ -60,41 +68,67 @@ def pack(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
-class WordIds(dict):
-    """Token ids of words, as little-endian unsigned 32-bit bytes.
+class WordIds:
+    """Token ids of whole texts, with each different word tokenised once.
 
-    Made for tokenizers that ignore case, drop white space and treat words one
-    by one, so a text's ids are its words' ids in a row.
+    Made for tokenizers that ignore case, drop white space, and never join
+    letters and marks in one token. Words are told apart by 64-bit hashes.
     """
 
     def __init__(self, path: str):
-        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[int, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(_MARKS)
-        if letters != word and letters.isalpha():  # letters and marks never share a token
-            ids = self[letters] + self[word[len(letters) :]]
-        elif letters == word and word.isascii() and word != word.lower():
-            ids = self[word.lower()]
+    def _tokenise(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isascii() and text.isalpha():  # nothing to normalise or to split
+            ids = [token.id for token in self.tokenizer.model.tokenize(text)]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").translate(_SPACES).split(" ")))
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def of_texts(self, texts: Texts) -> list[np.ndarray]:
+        """The ids of each text."""
+        texts = texts.lowered()
+        letter, mark = _LETTER[texts.data], _MARK[texts.data]
+        cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+        cuts = np.setdiff1d(cuts, texts.offsets)
+        starts, ends = (np.sort(np.concatenate([x, cuts])) for x in texts.word_spans)
+        distinct, first, back = np.unique(texts.hash_spans(starts, ends), return_index=True, return_inverse=True)
+        found = []
+        for key, start, end in zip(distinct.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True):
+            ids = self.known.get(key)
+            if ids is None:
+                ids = self._tokenise(texts.data[start:end].tobytes())
+                if len(self.known) < REMEMBERED_WORDS:
+                    self.known[key] = ids
+            found.append(ids)
+        sizes = np.array([len(ids) // 4 for ids in found], dtype=np.int64)
+        table = np.frombuffer(b"".join(found), dtype="<u4")
+        # Each word's ids, in the order of the words.
+        lengths, begins = sizes[back], (np.cumsum(sizes) - sizes)[back]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        ids = table[np.repeat(begins - upto[:-1], lengths) + np.arange(upto[-1])]
+        bounds = upto[np.searchsorted(starts, texts.offsets)]
+        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The WordIds of a Python worker, which its tasks share."""
+    return WordIds(path)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, piece_tokens: int = PIECE_TOKENS
+    docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, piece_tokens: int = PIECE_TOKENS,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pieces of documents and their places in sequences.
 
-    Returns doc_id, start (ids of the document before the piece), ids
-    (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset. Each
-    document ends with the id 1, which is all that a null or empty text has.
+    Returns doc_id, start (ids of the document before the piece), length,
+    ids_crc32, doc_tokens, sequence_id, offset, and ids (little-endian unsigned
+    32-bit) unless these aren't wanted. Each document ends with the id 1, which
+    is all that a null or empty text has.
     Each partition is packed by itself, so nothing is shuffled; sequence ids
     are unique, but not gapless. Repeated rows are packed as often as they occur.
     """
@@ -102,7 +136,7 @@ def pack_documents(
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         next_sequence = TaskContext.get().partitionId() << 33
         placed, waiting, waiting_tokens = [], [], 0
 
@@ -117,17 +151,19 @@ def pack_documents(
             waiting, waiting_tokens = [], 0
 
         def rows() -> pa.RecordBatch:
-            columns = [list(c) for c in zip(*placed, strict=True)]
+            doc_id, start, ids, doc_tokens, sequence_id, offset = (list(c) for c in zip(*placed, strict=True))
             placed.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"],
-            )
+            columns = {
+                "doc_id": pa.array(doc_id, doc_type), "start": start, "length": [len(i) // 4 for i in ids],
+                "ids_crc32": [zlib.crc32(i) for i in ids], "doc_tokens": doc_tokens, "sequence_id": sequence_id, "offset": offset,
+            }
+            return pa.RecordBatch.from_pydict(columns | ({"ids": ids} if with_ids else {}))
 
         for batch in batches:
-            types = [batch["doc_id"].type, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                doc_id, ids = doc_id.as_py(), words.of_text(text.as_py()) + end
+            doc_type = batch["doc_id"].type
+            texts = (ids for _, texts in portions(batch["text"], TOKENISED_BYTES) for ids in words.of_texts(texts))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts, strict=True):
+                ids = ids.tobytes() + end
                 tokens = len(ids) // 4
                 whole = tokens - tokens % sequence_tokens
                 for start in range(0, whole, sequence_tokens):
@@ -144,6 +180,5 @@ def pack_documents(
         if placed:
             yield rows()
 
-    return docs.select("doc_id", "text").mapInArrow(
-        packed, f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-    )
+    columns = f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
+    return docs.select("doc_id", "text").mapInArrow(packed, columns + ", ids binary" * with_ids)

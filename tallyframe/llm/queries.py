@@ -64,11 +64,7 @@ def packing_tokenizer() -> str:
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences, with checksums of the ids."""
-    pieces = pack_documents(read_table(spark, tables_dir, "documents"), packing_tokenizer())
-    length = (F.octet_length("ids") / 4).cast("bigint")
-    return pieces.select(
-        "doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return pack_documents(read_table(spark, tables_dir, "documents"), packing_tokenizer(), with_ids=False)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

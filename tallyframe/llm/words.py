@@ -133,7 +133,7 @@ class Texts:
         return first, hashes, np.searchsorted(first, self.word_offsets)
 
 
-def portions(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Texts]]:
+def portions(column: pa.Array | pa.ChunkedArray, portion_bytes: int = PORTION_BYTES) -> Iterator[tuple[slice, Texts]]:
     """A text column in portions: which rows, and their texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -145,7 +145,7 @@ def portions(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Texts]
     data = np.frombuffer(data, dtype=np.uint8) if data and data.size else np.zeros(0, dtype=np.uint8)
     start = 0
     while start < len(column):
-        stop = int(np.searchsorted(offsets, offsets[start] + PORTION_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + portion_bytes, side="right")) - 1
         stop = min(max(stop, start + 1), len(column))
         own = offsets[start : stop + 1]
         yield slice(start, stop), Texts(data[own[0] : own[-1]], own - own[0])
