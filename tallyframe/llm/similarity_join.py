@@ -9,8 +9,8 @@ above, and so do those of the upper corners of two nodes, so most pairs are
 never looked at. What is left is verified on the shingles themselves.
 
 Pairs inside a large group of near copies need not all be formed: items are
-first linked to common leaders of their cells, and then only pairs whose ends are
-not connected yet are searched for.
+first linked to a common leader of their cells, then to the few items that may be
+most similar, and only then all pairs are searched whose ends are still apart.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, HASHES_PER_BAND = 48, 4
 COUNT_GROUPS = 128
-LEADER_ROUNDS = 2
+# Most likely partners of an item that are tried before all others.
+PARTNERS = 8
 NODE_SIZE = 8
 # Cells with more items are searched in blocks of about this many.
 BLOCK_ITEMS = 2_000
@@ -155,7 +156,19 @@ def overlapping_pairs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[a], order[b]
 
 
-def _search_cells(rows: pd.DataFrame) -> pd.DataFrame:
+def _likeliest(a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs (a, b), each point's PARTNERS pairs with the largest possible similarity."""
+    bound = np.concatenate([np.minimum(counts[a[i : i + 4096]], counts[b[i : i + 4096]]).sum(axis=1) for i in range(0, len(a), 4096)] or [a])
+    sizes = counts.sum(axis=1)
+    bound = np.tile(bound / np.maximum(sizes[a] + sizes[b] - bound, 1), 2)
+    a, b = np.concatenate([a, b]), np.concatenate([b, a])
+    order = np.lexsort((-bound, a))
+    a, b = a[order], b[order]
+    best = np.arange(len(a)) - np.searchsorted(a, a) < PARTNERS
+    return a[best], b[best]
+
+
+def _search_cells(rows: pd.DataFrame, likeliest: bool) -> pd.DataFrame:
     """Pairs of items of one cell and block that aren't connected yet and may be similar."""
     found = set()
     for _, cell in rows.groupby(["cell", "block_a", "block_b"], sort=False):
@@ -163,15 +176,27 @@ def _search_cells(rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.frombuffer(b"".join(cell["counts"]), dtype="<u4").reshape(len(cell), -1).astype(np.int64)
         a, b = overlapping_pairs(counts)
         apart = groups[a] != groups[b]
-        a, b = items[a[apart]], items[b[apart]]
+        a, b = a[apart], b[apart]
+        if likeliest:
+            a, b = _likeliest(a, b, counts)
+        a, b = items[a], items[b]
         found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True))
     return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
 
-def _with_components(members: DataFrame, links: DataFrame | None) -> DataFrame:
+def _searched(apart: DataFrame, points: DataFrame, likeliest: bool) -> DataFrame:
+    """(a, b) of items that share a cell, are in different components and may be similar."""
+    sizes = apart.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("item", F.lit("block")), F.col("blocks")).cast("int")
+    blocks = apart.join(sizes, "cell").select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    blocks = blocks.select("cell", "item", "component", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+    tasks = apart.count() // ROWS_PER_TASK + apart.sparkSession.sparkContext.defaultParallelism
+    tasks = blocks.join(points, "item").groupBy(F.pmod(F.xxhash64("cell", "block_a", "block_b"), F.lit(tasks)))
+    return tasks.applyInPandas(lambda rows: _search_cells(rows, likeliest), "a bigint, b bigint").distinct()
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     """``members`` of cells in which not all items are connected, with their components."""
-    if links is None:
-        return members.withColumn("component", F.col("item"))
     components = linked_components(links)
     members = members.join(components.withColumnRenamed("node", "item"), "item", "left")
     members = save(members.withColumn("component", F.coalesce("component", "item")), "similarity-members")
@@ -205,25 +230,15 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     sets = docs.join(sources, "doc_id", "left_semi").mapInArrow(_collect_sets, "item bigint, shingles binary")
     sets = save(sets.dropDuplicates(["item"]), "similarity-sets")
 
-    links, apart = None, members.withColumn("component", F.col("item"))
-    for round_number in range(LEADER_ROUNDS):
-        rank = F.xxhash64("item", F.lit(round_number))
-        leaders = apart.groupBy("cell").agg(F.min(F.struct(rank.alias("rank"), F.col("item").alias("leader"), "component")).alias("top"))
-        pairs = apart.join(leaders, "cell").where(F.col("component") != F.col("top.component"))
-        pairs = pairs.groupBy("item").agg(F.min("top").alias("top")).select(F.col("item").alias("a"), F.col("top.leader").alias("b"))
-        found = save(_verify(pairs, sets), "similarity-links")
-        links = found if links is None else links.union(found)
-        apart = save(_with_components(members, links), "similarity-apart")
-
+    leader = F.min(F.struct(F.xxhash64("item", F.lit("rank")).alias("rank"), F.col("item").alias("leader")))
+    pairs = members.join(members.groupBy("cell").agg(leader.alias("top")), "cell").groupBy("item").agg(F.min("top").alias("top"))
+    pairs = pairs.select(F.col("item").alias("a"), F.col("top.leader").alias("b")).where(F.col("a") != F.col("b"))
+    links = save(_verify(pairs, sets), "similarity-links")
     points = items.join(wanted, "item").select("item", "counts").dropDuplicates(["item"])
-    sizes = apart.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("item", F.lit("block")), F.col("blocks")).cast("int")
-    blocks = apart.join(sizes, "cell").select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    blocks = blocks.select("cell", "item", "component", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
-    tasks = apart.count() // ROWS_PER_TASK + docs.sparkSession.sparkContext.defaultParallelism
-    searched = blocks.join(points, "item").groupBy(F.pmod(F.xxhash64("cell", "block_a", "block_b"), F.lit(tasks)))
-    pairs = searched.applyInPandas(_search_cells, "a bigint, b bigint").distinct()
-    links = links.union(save(_verify(pairs, sets), "similarity-links"))
+    points = save(points, "similarity-points")
+    for likeliest in (True, False):
+        pairs = _searched(save(_apart(members, links), "similarity-apart"), points, likeliest)
+        links = links.union(save(_verify(pairs, sets), "similarity-links"))
 
     components = linked_components(links)
     per_item = items.groupBy("item").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
