@@ -146,7 +146,7 @@ def score_quality(docs: DataFrame, models: tuple[Classifier, Classifier] | None)
         return docs.select("doc_id", *empty, F.lit(True).alias("kept"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = lambda odds: 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+        chance = lambda odds: 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         for batch in batches:
             for rows, *views in _views(batch):
                 odds = [model.log_odds(x) for model, x in zip(models, views, strict=True)]

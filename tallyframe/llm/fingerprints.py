@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tallyframe.llm.words import Texts, mix, portions
 
@@ -28,6 +30,7 @@ MIN_TERMS = 8
 # Shares of the lexicon in the subsets, in turn: small ones forgive more edits.
 SUBSET_SHARES = (1 / 16, 1 / 64, 1 / 256, 1 / 1024)
 SUBSETS, DIGITS = 64, 4
+_KEYS = mix(np.arange(1, 2 * SUBSETS + 1, dtype=np.uint64))
 
 
 def _term_groups(hashes: np.ndarray) -> np.ndarray:
@@ -76,12 +79,13 @@ def fingerprint_texts(texts: Texts, lexicon: np.ndarray) -> list[str]:
     terms, text_of = terms[kept], text_of[kept]
     offsets = np.searchsorted(text_of, np.arange(len(texts) + 1))
     codes = np.zeros((len(texts), SUBSETS), dtype=">u2")
-    for k in range(SUBSETS):
-        spread = mix(terms ^ mix(np.array([k + 1], dtype=np.uint64)))
-        inside = spread < np.uint64(int(SUBSET_SHARES[k % len(SUBSET_SHARES)] * 2**64))
+    for k, (flip, factor) in enumerate(zip(_KEYS[::2], _KEYS[1::2] | np.uint64(1), strict=True)):
+        spread = (terms ^ flip) * factor
+        inside = np.flatnonzero(spread < np.uint64(int(SUBSET_SHARES[k % len(SUBSET_SHARES)] * 2**64)))
         # Terms are sorted and distinct, so a sum of their hashes stands for the list.
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(inside, mix(spread), np.uint64(0)), dtype=np.uint64)])
-        total = sums[offsets[1:]] - sums[offsets[:-1]]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(spread[inside]), dtype=np.uint64)])
+        bounds = np.searchsorted(inside, offsets)
+        total = sums[bounds[1:]] - sums[bounds[:-1]]
         codes[:, k] = np.where(total == 0, 0, mix(total) % np.uint64(0xFFFF) + np.uint64(1))
     return [row.tobytes().hex() for row in codes]
 
@@ -106,14 +110,10 @@ def add_fingerprints(rows: DataFrame, lexicon: np.ndarray, columns: Mapping[str,
     return rows.mapInArrow(fingerprinted, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True)))
 
 
-def likeness(a: Column, b: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of equal hashes among those where either fingerprint has one; 1 for equal fingerprints."""
-    none = "0" * DIGITS
-
-    def count(test) -> Column:
-        at = F.sequence(F.lit(1), F.lit(SUBSETS * DIGITS), F.lit(DIGITS))
-        return F.size(F.filter(at, lambda i: test(F.substr(a, i, F.lit(DIGITS)), F.substr(b, i, F.lit(DIGITS)))))
-
-    equal = count(lambda x, y: (x == y) & (x != none))
-    either = count(lambda x, y: (x != none) | (y != none))
-    return F.when(a == b, 1.0).otherwise(equal / F.greatest(either, F.lit(1)))
+    x, y = (np.frombuffer(bytes.fromhex("".join(side)), dtype=">u2").reshape(-1, SUBSETS) for side in (a, b))
+    either = ((x != 0) | (y != 0)).sum(axis=1)
+    equal = ((x == y) & (x != 0)).sum(axis=1)
+    return pd.Series(np.where((x == y).all(axis=1), 1.0, equal / np.maximum(either, 1)))

@@ -7,6 +7,9 @@ overlap or touch, their lines are merged into one span and cut out together.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +19,25 @@ WINDOW = 3
 
 
 def _window_hashes(lines: Column) -> Column:
-    """(at, hash) of each window of lines; the hash is null if all are blank."""
+    """(at, hash) of each window, from the hashes of all lines; 0 stands for a blank line.
+
+    The hash is null if all lines of a window are blank.
+    """
 
     def window(i: Column) -> Column:
-        own = F.slice(lines, i + 1, WINDOW)
-        blank = F.forall(own, lambda line: F.length(F.trim(line)) == 0)
-        return F.struct(i.alias("at"), F.when(~blank, F.xxhash64(own)).alias("hash"))
+        own = [F.get(lines, i + k) for k in range(WINDOW)]
+        spoken = reduce(or_, (line != 0 for line in own))
+        return F.struct(i.alias("at"), F.when(spoken, F.xxhash64(*own)).alias("hash"))
 
     return F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), window)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, at): windows whose lines occur earlier as well."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n", -1).alias("lines"))
+    lines = F.transform(
+        F.split("text", "\n", -1), lambda line: F.when(F.length(F.trim(line)) == 0, 0).otherwise(F.xxhash64(line))
+    )
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
     windows = lines.where(F.size("lines") >= WINDOW).select(
         "doc_id", "text_hash", F.explode(_window_hashes(F.col("lines"))).alias("window")
     )

@@ -83,7 +83,7 @@ def mixing_plan(docs: DataFrame, weights: Sequence[int], max_epochs: int, seed:
         found = rows.select("*", (upto - F.col("size")).alias("before"))
         return found.where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size")))
 
-    same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
     in_range = holding_cut(ranges.join(targets, same_source(ranges, targets)).select(ranges["*"], "rest"), "range")
     in_range = in_range.select("source", "range", (F.col("rest") - F.col("before")).alias("rest"))
     near = words.join(in_range, same_source(words, in_range) & (key_range == F.col("range"))).select(words["*"], "rest")

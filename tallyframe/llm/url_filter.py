@@ -55,7 +55,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 def by_rules(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Column, Column]:
     """The longest fitting rule as text, and its verdict; null where none fits."""
     longest_first = sorted(rules, key=lambda r: (-len(str(r)), str(r)))
-    pick = lambda value: F.coalesce(
+    pick = lambda value: F.coalesce(
         *[F.when(r.fits(host, path), F.lit(value(r))) for r in longest_first], F.lit(None).cast("string")
     )
     return pick(str), pick(lambda r: r.verdict)
@@ -64,7 +64,7 @@ def by_rules(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Column,
 def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
     """What a URL looks like, without its words."""
     length = F.greatest(F.length(url), F.lit(1))
-    count = lambda text, chars: F.length(text) - F.length(F.translate(text, chars, ""))
+    count = lambda text, chars: F.length(text) - F.length(F.translate(text, chars, ""))
 
     def add_character(bits: Column, char: Column) -> Column:
         share = (F.length(url) - F.length(F.replace(url, char, F.lit("")))) / length
