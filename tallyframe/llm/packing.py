@@ -12,7 +12,6 @@ import heapq
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,10 +112,14 @@ class WordIds:
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
-@lru_cache(maxsize=1)
+_WORD_IDS: dict[str, WordIds] = {}
+
+
 def word_ids(path: str) -> WordIds:
     """The WordIds of a Python worker, which its tasks share."""
-    return WordIds(path)
+    if path not in _WORD_IDS:
+        _WORD_IDS[path] = WordIds(path)
+    return _WORD_IDS[path]
 
 
 def pack_documents(
