@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source")
     parser.add_argument("target")
     parser.add_argument("extra", nargs="?")
+    parser.add_argument("--rows", type=int, default=50, help="how many rows to print")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName(f"tallyframe-{args.command}").getOrCreate()
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
         out = jobs.build_chart_datasets(spark, args.source, args.target)
     else:
         out = getattr(queries, args.target)(spark, args.source)
-    out.show(50, truncate=False)
+    out.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

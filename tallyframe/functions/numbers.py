@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 # \z (not $) so that a trailing line break does not sneak through.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
+# A decimal number with optional sign, exponent and padding; no type suffix as
+# in ``1996d`` and no hexadecimal form, both of which a cast would read.
+NUMBER_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
+
 # Whole text is an optional minus and digits.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
@@ -46,7 +50,8 @@ def parse_year(col: Column | str) -> Column:
     Goes through double so that ``1996.0`` is read; a value outside the int
     range, ``NaN`` or unreadable text gives null.
     """
-    return _col(col).try_cast("double").try_cast("int")
+    c = _col(col)
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double")).try_cast("int")
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
@@ -69,6 +74,10 @@ def mean_half_up(value: Column | str, scale: int) -> Column:
     """Aggregate: exact mean of the non-null values, rounded half up, as double.
 
     Null when there are no values. Doubles are converted to decimal through
-    their shortest decimal form, so 68.1 is averaged as exactly 68.1.
+    their shortest decimal form, so 68.1 is averaged as exactly 68.1. If a
+    value is too large for that, the group's mean is taken in double.
     """
-    return F.round(F.avg(_col(value).cast(MEAN_DECIMAL)), scale).cast("double")
+    value = _col(value)
+    exact = value.try_cast(MEAN_DECIMAL)
+    mean = F.round(F.try_avg(exact), scale).cast("double")
+    return F.when(F.count(exact) == F.count(value), mean).otherwise(F.round(F.avg(value.cast("double")), scale))

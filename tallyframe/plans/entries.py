@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe import schemas
 from tallyframe.functions import award_flags, medal_or_missing, parse_decimal, parse_year, trim_spaces
 from tallyframe.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
-from tallyframe.sources.tables import conform
+from tallyframe.sources.tables import conform, with_region_label
 
 # Text columns trimmed of outer spaces. sex and medal are kept as delivered.
 TRIMMED = ("name", "team", "noc", "games", "season", "city", "sport", "event")
@@ -39,7 +39,7 @@ def clean_entries(
     """
     raw = conform(raw, schemas.RAW_ENTRIES, schemas.REQUIRED_ENTRY_COLUMNS, "entries")
     committees = conform(
-        committees, schemas.COMMITTEES, schemas.REQUIRED_COMMITTEE_COLUMNS, "committees"
+        with_region_label(committees), schemas.COMMITTEES, schemas.REQUIRED_COMMITTEE_COLUMNS, "committees"
     )
     typed = raw.withColumns(
         {

@@ -70,10 +70,23 @@ def read_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(df, schemas.RAW_ENTRIES, schemas.REQUIRED_ENTRY_COLUMNS, "athlete_entries")
 
 
+def with_region_label(committees: DataFrame) -> DataFrame:
+    """The lookup with a ``region`` column, whatever its labels are headed.
+
+    Without ``region`` the labels are in ``region_name``; a lookup without
+    either has its codes for labels.
+    """
+    committees = lowercase_columns(committees)
+    if "region" in committees.columns or "noc" not in committees.columns:
+        return committees
+    label = "region_name" if "region_name" in committees.columns else "noc"
+    return committees.withColumn("region", F.col(label))
+
+
 def read_committees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The committee-code to region lookup."""
     df = spark.read.parquet(table_path(tables_dir, "committees"))
-    return conform(df, schemas.COMMITTEES, schemas.REQUIRED_COMMITTEE_COLUMNS, "committees")
+    return conform(with_region_label(df), schemas.COMMITTEES, schemas.REQUIRED_COMMITTEE_COLUMNS, "committees")
 
 
 def read_medal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,23 @@ def test_cleaning_with_columns_missing(spark):
     assert career_summary(entries).first().avg_age_at_comp is None
     with pytest.raises(MissingColumnsError, match="team"):
         clean_entries(feed.drop("TEAM"), lookup)
+
+
+def test_years_are_plain_numbers_and_huge_values_keep_the_mean(spark):
+    # Made-up cells: forms a cast would read although they are no decimal numbers.
+    from tallyframe.functions.numbers import mean_half_up, parse_year
+
+    texts = ["1996", " 1996.0 ", "1996d", "1996f", "0x1p3", "NaN", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "y string").select(parse_year("y").alias("y")).collect()
+    assert [r.y for r in rows] == [1996, 1996] + [None] * 6
+    ages = spark.createDataFrame([("a", 1e23), ("a", 1.0), ("b", 68.1), ("b", 68.05), ("c", None)], "k string, age double")
+    got = {r.k: r.m for r in ages.groupBy("k").agg(mean_half_up("age", 2).alias("m")).collect()}
+    assert got == {"a": 5e22, "b": 68.08, "c": None}
+
+
+def test_lookup_labels_under_other_headers(spark):
+    from tallyframe.sources.tables import with_region_label
+
+    named = spark.createDataFrame([("AAA", "Alpha")], "NOC string, Region_Name string")
+    assert with_region_label(named).first().region == "Alpha"
+    assert with_region_label(named.select("NOC")).first().region == "AAA"
