@@ -326,9 +326,7 @@ def build_chart_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_entry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the folder's feed load by load into a fresh table, then read it whole."""
     table = fresh_dir(spark, "entry-table")
-    load_incrementally(
-        spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), table, loads_per_commit=8
-    )
+    load_incrementally(spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), table)
     return read_loaded(spark, table)
 
 
