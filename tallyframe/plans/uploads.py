@@ -18,6 +18,8 @@ from tallyframe.plans.entries import clean_entries
 from tallyframe.sources.delimited import RECORD_ROWS_DDL, records_of_files
 
 FIELDS = schemas.ENTRY_FIELDS
+# Without these columns a file is rejected; any other may be missing and is null.
+REQUIRED_FIELDS = ("id", "name", "sex", "team", "noc", "year", "sport", "event")
 
 # Cleaned entries as stored by merge_upload_batches, partitioned by delivery.
 STORED_ENTRIES = T.StructType(schemas.CLEAN_ENTRIES.fields + [T.StructField("delivery", T.LongType())])
@@ -37,17 +39,17 @@ def split_files(batches: DataFrame) -> DataFrame:
     return lines.withColumn("names", F.transform("header", lambda h: F.lower(h)))
 
 
-def _header_complete(names) -> F.Column:
-    return F.forall(F.array(*[F.lit(f) for f in FIELDS]), lambda f: F.array_contains(names, f))
+def _header_has(names, fields) -> F.Column:
+    return F.forall(F.array(*[F.lit(f) for f in fields]), lambda f: F.array_contains(names, f))
 
 
 def _bind(lines: DataFrame) -> DataFrame:
-    """Entry fields of each record, taken by the position of their header name."""
+    """Entry fields of each record, taken by the position of their header name; null without one."""
     return lines.select(
         "batch_id",
         "record_no",
         *[
-            F.element_at("fields", F.array_position("names", f).cast("int")).alias(f)
+            F.get("fields", F.array_position("names", f).cast("int") - 1).alias(f)
             for f in FIELDS
         ],
     )
@@ -56,14 +58,14 @@ def _bind(lines: DataFrame) -> DataFrame:
 def parse_upload_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, malformed, rejected files) of the delivered files.
 
-    records: one row per well-formed record of every file whose header names
-    all 15 entry fields, values as written. malformed: batch_id, record_no and
-    raw text of records whose field count differs from the header's. rejected
-    files: batch_id and file_name of files whose header lacks a field name.
+    records: one row per well-formed record of every file whose header has the
+    required fields, values as written. malformed: batch_id, record_no and raw
+    text of records whose field count differs from the header's. rejected
+    files: batch_id and file_name of files whose header lacks a required field.
     """
     lines = split_files(batches)
     body = lines.where(F.col("record_no") > 0)
-    complete = _header_complete(F.col("names"))
+    complete = _header_has(F.col("names"), REQUIRED_FIELDS)
     well_formed = F.size("fields") == F.size("header")
     records = _bind(body.where(complete & well_formed))
     malformed = body.where(~well_formed).select("batch_id", "record_no", "raw")
@@ -80,6 +82,14 @@ def parsed_records(batches: DataFrame) -> DataFrame:
     return parse_upload_batches(batches)[0]
 
 
+def write_parsed_files(spark: SparkSession, batches: DataFrame, out: str) -> DataFrame:
+    """Write records, malformed records and rejected files as tables under ``out``; return the records."""
+    names = ("records", "malformed", "rejected_files")
+    for name, table in zip(names, parse_upload_batches(batches), strict=True):
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/records")
+
+
 def first_deliveries(batches: DataFrame) -> DataFrame:
     """batch_id of each file and the batch_id of the first file with the same body.
 
@@ -108,7 +118,7 @@ def upload_batch_audit(batches: DataFrame) -> DataFrame:
     header_ok = (
         (F.size("names") == len(FIELDS))
         & (F.size(F.array_distinct("names")) == len(FIELDS))
-        & _header_complete(F.col("names"))
+        & _header_has(F.col("names"), FIELDS)
     )
     firsts = first_deliveries(batches)
     return (
@@ -174,6 +184,17 @@ def merged_entries(raw: DataFrame, committees: DataFrame, batches: DataFrame) ->
     return clean_entries(raw, committees).unionByName(clean_entries(counted_records(batches), committees))
 
 
+def _write_deliveries(rows: DataFrame, path: str) -> None:
+    """Write each delivery's rows as its own partition, replacing what a stopped run left there."""
+    (
+        rows.withColumn("delivery", F.col("batch_id"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("delivery")
+        .parquet(path)
+    )
+
+
 def merge_upload_batches(
     spark: SparkSession,
     store: str,
@@ -183,7 +204,8 @@ def merge_upload_batches(
     """Merge delivered files into the entry store at ``store``, exactly once.
 
     ``store/deliveries`` is a log of merged bodies (digest and batch_id);
-    ``store/entries`` holds the cleaned rows, partitioned by delivery. Only
+    ``store/entries`` holds the cleaned rows, partitioned by delivery, and
+    ``store/malformed`` and ``store/rejected_files`` what was set aside. Only
     first deliveries whose body is not in the log are merged. A delivery's
     partition is written with dynamic partition overwrite before the log
     records it, so a run stopped in between rewrites the same partition on
@@ -200,13 +222,10 @@ def merge_upload_batches(
             raise
         pending = firsts
     todo = batches.join(pending.select("batch_id"), "batch_id", "left_semi")
-    rows = clean_entries(counted_records(todo), committees).withColumn("delivery", F.col("batch_id"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("delivery")
-        .parquet(entries_path)
-    )
+    _write_deliveries(clean_entries(counted_records(todo), committees), entries_path)
+    _, malformed, rejected = parse_upload_batches(todo)
+    _write_deliveries(malformed, f"{store}/malformed")
+    _write_deliveries(rejected, f"{store}/rejected_files")
     pending.select("__digest", "batch_id", F.current_timestamp().alias("merged_at")).write.mode("append").parquet(
         log_path
     )

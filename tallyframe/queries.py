@@ -280,7 +280,10 @@ def medal_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Delivered files.
 
 def parse_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.parsed_records(read_upload_batches(spark, tables_dir))
+    """Parse the delivered files into tables of records and of what was set aside; read the records."""
+    return uploads.write_parsed_files(
+        spark, read_upload_batches(spark, tables_dir), fresh_dir(spark, "parsed-uploads")
+    )
 
 
 def upload_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +291,7 @@ def upload_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_upload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.infer_upload_schema(parse_upload_batches(spark, tables_dir))
+    return uploads.infer_upload_schema(uploads.parsed_records(read_upload_batches(spark, tables_dir)))
 
 
 def merge_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,11 +145,11 @@ def test_merge_query_includes_feed_rows(spark, sf001):
     assert merged.count() == feed.count() + extra.count()
 
 
-def test_malformed_records_and_incomplete_headers_are_set_aside(spark):
+def test_malformed_records_and_incomplete_headers_are_set_aside(spark, scratch_dir):
     import datetime as dt
 
     # Made-up delivered files: one with its header in another order and a
-    # short record, one whose header lacks the medal column.
+    # short record, one whose header lacks the sport, one without medals.
     header = ",".join(reversed([f.upper() for f in FIELDS]))
     good = "\r".join(
         [
@@ -160,17 +160,27 @@ def test_malformed_records_and_incomplete_headers_are_set_aside(spark):
             "1,2,3",
         ]
     )
-    bad = "\n".join([",".join(FIELDS[:-1]), ",".join(["x"] * 14)])
+    bad = "\n".join([",".join(f for f in FIELDS if f != "sport"), ",".join(["x"] * 14)])
+    no_medals = "\n".join([",".join(FIELDS[:-1]), ",".join(["x"] * 14)])
     batches = spark.createDataFrame(
-        [(1, "good.csv", dt.datetime(2025, 1, 1), good), (2, "bad.csv", dt.datetime(2025, 1, 2), bad)],
+        [(1, "good.csv", dt.datetime(2025, 1, 1), good), (2, "bad.csv", dt.datetime(2025, 1, 2), bad),
+         (3, "no_medals.csv", dt.datetime(2025, 1, 3), no_medals)],
         schemas.UPLOAD_BATCHES,
     )
     records, malformed, rejected = uploads.parse_upload_batches(batches)
-    rows = records.collect()
-    assert len(rows) == 1 and rows[0].batch_id == 1 and rows[0].record_no == 1
+    rows = records.orderBy("batch_id").collect()
+    assert len(rows) == 2 and rows[1].event == "x" and rows[1].medal is None
+    assert rows[0].batch_id == 1 and rows[0].record_no == 1
     assert rows[0].id == "7" and rows[0].medal == "Gold" and rows[0].height == "NA"
     assert [tuple(r) for r in malformed.collect()] == [(1, 2, "1,2,3")]
     assert [tuple(r) for r in rejected.collect()] == [(2, "bad.csv")]
     audit = {r.batch_id: r for r in uploads.upload_batch_audit(batches).collect()}
     assert audit[1].header_ok and not audit[2].header_ok
     assert (audit[1].records, audit[1].malformed) == (2, 1)
+    assert not audit[3].header_ok
+    # A merge keeps what it sets aside, and a second one adds nothing.
+    committees = spark.createDataFrame([("AAA", "Aland", None)], "noc string, region string, notes string")
+    for _ in range(2):
+        assert uploads.merge_upload_batches(spark, scratch_dir, batches, committees).count() == 2
+        assert [r.raw for r in spark.read.parquet(f"{scratch_dir}/malformed").collect()] == ["1,2,3"]
+        assert [r.file_name for r in spark.read.parquet(f"{scratch_dir}/rejected_files").collect()] == ["bad.csv"]
