@@ -3,7 +3,7 @@
 Each stage takes what the one before kept, saved as Parquet:
 
 1. quality rules: documents that fail the rules go;
-2. line dedup: passages of three or more lines found earlier are cut out;
+2. line dedup: passages of three or more lines, sentences or clauses found earlier are cut out;
 3. near duplicates: one document of each group of similar texts stays;
 4. source mix: documents are taken as often as their source's target asks for;
 5. packing: the mix is tokenised and laid out in training sequences.

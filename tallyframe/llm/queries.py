@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines found earlier."""
+    """Every document without the passages of three or more lines, sentences or clauses found earlier."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 

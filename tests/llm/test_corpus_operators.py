@@ -136,6 +136,24 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert got == {0: ("a\nb\nc\nd", 7), 1: ("x\ny", 3), 2: ("b\nc", 3), 3: ("\n\n\n\n", 4), 4: ("q\n\n\n\nr", 6), 5: (None, 0), 6: ("", 0)}
 
 
+def test_repeated_passages_go_wherever_they_stand_in_a_line(spark):
+    def sentences(seed, n):
+        return " ".join(_prose(seed * 100 + i, 12, 5_000) + "." for i in range(n))
+
+    passage = sentences(1, 6)
+    inside = [f"{sentences(2, 2)} {passage} {sentences(3, 2)}", f"{sentences(4, 2)} Then {passage} {sentences(5, 2)}\nend"]
+    short = _prose(6, 60, 5_000)
+    initials = ["one J. R. R. T. wrote this", "two J. R. R. T. wrote that"]
+    texts = [*inside, short, short, *initials, f"{sentences(7, 1)}\n{passage}"]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(_docs(spark, texts)).collect()}
+    last = passage.split(". ")[-1]
+    assert got[0] == texts[0] and last in got[0]
+    assert last not in got[1] and got[1].startswith(sentences(4, 2)) and got[1].endswith(sentences(5, 2) + "\nend")
+    assert (got[2], got[3]) == (short, "")
+    assert [got[4], got[5]] == initials
+    assert got[6] == sentences(7, 1)
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages: words over two alphabets.
     rng = random.Random(1)
