@@ -1,6 +1,6 @@
 """Document quality by co-training of two classifiers with different views.
 
-One classifier sees a text's character n-grams; the other sees only what a
+One classifier sees how often a text has which character n-grams; the other sees only what a
 catalogue of pages would note: language, source, length and layout. In each
 round either one labels the unlabelled documents it is surest of for the other.
 Both are then calibrated on labelled documents that neither was fitted on, and
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.ngrams import presence
+from tallyframe.llm.ngrams import frequencies
 from tallyframe.llm.quality_rules import measure
 from tallyframe.llm.tables import hash_below
 from tallyframe.llm.words import Texts, mix, portions
@@ -25,7 +25,7 @@ from tallyframe.llm.words import Texts, mix, portions
 # Classifiers are fitted on at most about so many labelled and so many
 # unlabelled documents.
 LABELLED, UNLABELLED = 4_000, 4_000
-TEXT_COLUMNS, NAME_COLUMNS = 512, 32
+TEXT_COLUMNS, NAME_COLUMNS = 4_096, 32
 ROUNDS, PER_ROUND = 5, 200
 MIN_SCORE = 0.3
 _INPUT = ("doc_id", "text", "lang", "source")
@@ -45,18 +45,39 @@ class Classifier:
         return self.slope * ((x - self.mean) / self.scale @ self.weights[1:] + self.weights[0]) + self.shift
 
 
-def _newton(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 8) -> np.ndarray:
-    x = np.column_stack([np.ones(len(x)), x])
-    weights, penalty = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1])
+def _newton(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 8, inner_steps: int = 100) -> np.ndarray:
+    """Weights of a logistic regression, the constant first.
+
+    Each step is solved by conjugate gradients, so no matrix of columns by columns is formed.
+    """
+
+    def forward(w: np.ndarray) -> np.ndarray:
+        return x @ w[1:].astype(x.dtype) + w[0]
+
+    def back(r: np.ndarray) -> np.ndarray:
+        return np.concatenate([[r.sum()], r.astype(x.dtype) @ x])
+
+    weights = np.zeros(x.shape[1] + 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + penalty
-        weights = weights - np.linalg.solve(curve, x.T @ (p - y) + penalty @ weights)
+        p = 1 / (1 + np.exp(-np.clip(forward(weights), -30, 30)))
+        curve = p * (1 - p) + 1e-6
+        left = -(back(p - y) + ridge * weights)
+        step, way, size = np.zeros_like(weights), left, left @ left
+        enough = max(1e-4 * size, (1e-5 * len(y)) ** 2)
+        for _ in range(inner_steps):
+            if size <= enough:
+                break
+            bent = back(curve * forward(way)) + ridge * way
+            far = size / (way @ bent)
+            step, left = step + far * way, left - far * bent
+            size, before = left @ left, size
+            way = left + size / before * way
+        weights = weights + step
     return weights
 
 
 def fit_classifier(x: np.ndarray, y: np.ndarray, ridge: float = 10.0) -> Classifier:
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
+    mean, scale = x.mean(axis=0), x.std(axis=0) + x.dtype.type(1e-6)
     return Classifier(mean, scale, _newton((x - mean) / scale, y, ridge))
 
 
@@ -99,9 +120,9 @@ def _names(column: pa.Array, salt: int) -> np.ndarray:
 def _views(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Both views of the documents, some at a time."""
     for rows, texts in portions(batch["text"]):
-        content = np.concatenate([found for _, found in presence(texts, TEXT_COLUMNS)])
-        layout = measure(texts)[1]
-        yield rows, content, np.column_stack([layout, _names(batch["lang"][rows], 1), _names(batch["source"][rows], 2)])
+        layout = np.column_stack([measure(texts)[1], _names(batch["lang"][rows], 1), _names(batch["source"][rows], 2)])
+        for part, content in frequencies(texts, TEXT_COLUMNS):
+            yield slice(rows.start + part.start, rows.start + part.stop), content, layout[part]
 
 
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> tuple[Classifier, Classifier] | None:
@@ -117,21 +138,25 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> tuple[Classifi
     def viewed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, content, layout in _views(batch):
-                both = [np.concatenate(x).astype("<f4").tobytes() for x in zip(content, layout, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][rows], pa.array(both, pa.binary())], ["doc_id", "views"])
+                both = [
+                    pa.array([row.tobytes() for row in view.astype(kind)], pa.binary())
+                    for view, kind in ((content, "<f2"), (layout, "<f4"))
+                ]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][rows], *both], ["doc_id", "content", "layout"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    views = docs.where(sampled | others).select(*_INPUT).mapInArrow(viewed, f"doc_id {kind}, views binary")
+    views = docs.where(sampled | others).select(*_INPUT).mapInArrow(viewed, f"doc_id {kind}, content binary, layout binary")
     joined = views.join(labels, "doc_id", "left").where(
         F.when(F.col("quality").isNotNull(), sampled).otherwise(others)
     )
-    rows = joined.select("doc_id", "views", F.coalesce("quality", F.lit(-1)).alias("quality")).toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("views", "ascending")])
+    rows = joined.select("doc_id", "content", "layout", F.coalesce("quality", F.lit(-1)).alias("quality")).toArrow()
+    rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "content", "layout")])
     y = rows["quality"].to_numpy()
     if len(set(y[y >= 0])) < 2:
         return None
-    x = np.frombuffer(b"".join(rows["views"].to_pylist()), dtype="<f4").reshape(len(y), -1).astype(np.float64)
-    return co_train((x[:, :TEXT_COLUMNS], x[:, TEXT_COLUMNS:]), y)
+    content = np.frombuffer(b"".join(rows["content"].to_pylist()), dtype="<f2").reshape(len(y), -1).astype(np.float32)
+    layout = np.frombuffer(b"".join(rows["layout"].to_pylist()), dtype="<f4").reshape(len(y), -1).astype(np.float64)
+    return co_train((content, layout), y)
 
 
 def score_quality(docs: DataFrame, models: tuple[Classifier, Classifier] | None) -> DataFrame:
