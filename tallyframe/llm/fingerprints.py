@@ -19,9 +19,9 @@ from pyspark.sql.types import DoubleType
 
 from tallyframe.llm.words import Texts, mix, portions
 
-# Terms are counted by hash in 2**TERM_BITS groups, so the lexicon is a bit map
-# of fixed size, whatever the number of different terms.
-TERM_BITS = 22
+# A task adds up its counts when it holds about this many, and passes them on if
+# that doesn't halve them.
+COUNTS_AT_ONCE = 1 << 21
 # Kept terms have an inverse document frequency, as a share of that of a term
 # in one document only, within this band.
 LOWEST_IDF, HIGHEST_IDF = 0.15, 0.85
@@ -33,10 +33,6 @@ SUBSETS, DIGITS = 64, 4
 _KEYS = mix(np.arange(1, 2 * SUBSETS + 1, dtype=np.uint64))
 
 
-def _term_groups(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-
-
 def _distinct_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct term hashes of each text, one after the other, and their offsets."""
     hashes, offsets = texts.lowered().word_hashes, texts.word_offsets
@@ -44,37 +40,61 @@ def _distinct_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(terms), np.concatenate([[0], np.cumsum([len(t) for t in terms])])
 
 
-def build_lexicon(docs: DataFrame) -> np.ndarray:
-    """Which groups of terms lie in the band, from the whole texts of all documents."""
+def _added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One (terms, documents) from several, each term once."""
+    terms, n = (np.concatenate(x) for x in zip(*counts, strict=True))
+    order = np.argsort(terms)
+    terms = terms[order]
+    starts = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]]))
+    return terms[starts], np.add.reduceat(n[order], starts)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Terms and in how many of the documents they are; a term may come more than once."""
+
+    def rows(terms: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(terms), 100_000):
+            part = slice(start, start + 100_000)
+            yield pa.RecordBatch.from_pydict({"term": terms[part].view(np.int64), "n": n[part]})
+
+    counts, held = [], 0
+    for batch in batches:
+        for _, texts in portions(batch["text"]):
+            terms, n = np.unique(_distinct_terms(texts)[0], return_counts=True)
+            if len(terms):
+                counts.append((terms, n.astype(np.int64)))
+                held += len(terms)
+            if held > COUNTS_AT_ONCE:
+                counts = [_added_up(counts)]
+                held = len(counts[0][0])
+                if held > COUNTS_AT_ONCE // 2:
+                    yield from rows(*counts[0])
+                    counts, held = [], 0
+    if counts:
+        yield from rows(*_added_up(counts))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << TERM_BITS, dtype=np.int32)
-        for batch in batches:
-            for _, texts in portions(batch["text"]):
-                groups, n = np.unique(_term_groups(_distinct_terms(texts)[0]), return_counts=True)
-                counts[groups] += n.astype(np.int32)
-        groups = np.flatnonzero(counts)
-        for start in range(0, len(groups), 100_000):
-            part = groups[start : start + 100_000]
-            yield pa.RecordBatch.from_pydict({"term": part, "n": counts[part].astype(np.int64)})
+
+def build_lexicon(docs: DataFrame) -> np.ndarray:
+    """The sorted hashes of the terms in the band, from the whole texts of all documents."""
 
     documents = max(2, docs.count())
-    frequency = docs.select("text").mapInArrow(counted, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    frequency = docs.select("text").mapInArrow(_count_terms, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
     kept = frequency.where(F.col("n").between(documents ** (1 - HIGHEST_IDF), documents ** (1 - LOWEST_IDF)))
-    # 64 terms to a number: 2**(TERM_BITS - 6) rows at most come to the driver.
-    bit = F.expr("shiftleft(1L, cast(term & 63 as int))")
-    rows = kept.groupBy(F.shiftright("term", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(1 << (TERM_BITS - 6), dtype="<i8")
-    words[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return np.packbits(np.unpackbits(words.view(np.uint8), bitorder="little"))
+    # Only terms in the band come to the driver, 8 bytes each.
+    return np.sort(kept.select("term").toArrow()["term"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _in_lexicon(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    if len(lexicon) == 0:
+        return np.zeros(len(terms), dtype=bool)
+    return lexicon.take(np.searchsorted(lexicon, terms), mode="clip") == terms
 
 
 def fingerprint_texts(texts: Texts, lexicon: np.ndarray) -> list[str]:
     """SUBSETS hashes of DIGITS hexadecimal digits for each text; 0 for no term."""
     terms, offsets = _distinct_terms(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    groups = _term_groups(terms)
-    kept = (lexicon[groups >> 3] >> (7 - (groups & 7)).astype(np.uint8)) & 1 == 1
+    kept = _in_lexicon(terms, lexicon)
     kept |= np.bincount(text_of[kept], minlength=len(texts))[text_of] < MIN_TERMS
     terms, text_of = terms[kept], text_of[kept]
     offsets = np.searchsorted(text_of, np.arange(len(texts) + 1))
