@@ -107,6 +107,10 @@ def fingerprint_texts(texts: Texts, lexicon: np.ndarray) -> list[str]:
         bounds = np.searchsorted(inside, offsets)
         total = sums[bounds[1:]] - sums[bounds[:-1]]
         codes[:, k] = np.where(total == 0, 0, mix(total) % np.uint64(0xFFFF) + np.uint64(1))
+    # The few terms of a short text may be in no subset; then all of them make every hash.
+    for i in np.flatnonzero((codes == 0).all(axis=1) & (np.diff(offsets) > 0)):
+        total = mix(terms[offsets[i] : offsets[i + 1]]).sum(dtype=np.uint64)
+        codes[i] = mix(total ^ _KEYS[::2]) % np.uint64(0xFFFF) + np.uint64(1)
     return [row.tobytes().hex() for row in codes]
 
 

@@ -1,7 +1,8 @@
-"""The lexicon of the fingerprints."""
+"""The lexicon of the fingerprints, and fingerprints of very short texts."""
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 
 from tallyframe.llm import fingerprints
@@ -27,3 +28,10 @@ def test_lexicon_has_the_terms_in_the_band_and_no_others(spark, monkeypatch):
         for term, found in zip(rows["term"].to_pylist(), rows["n"].to_pylist(), strict=True):
             n[term] = n.get(term, 0) + found
     assert len(n) == 1 + 40 + 80 * 3_000 and sorted(n.values())[-41:] == [4] * 40 + [160]
+
+
+def test_short_texts_have_fingerprints_of_their_own():
+    texts = [f"word{i}" for i in range(300)] + [""]
+    (_, found), = portions(pa.array(texts))
+    made = fingerprints.fingerprint_texts(found, np.zeros(0, dtype=np.uint64))
+    assert len(set(made)) == 301 and set(made[-1]) == {"0"}
