@@ -30,7 +30,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # worse (-1) as it grows.
 MEASURES = {
     "words": 0, "word_length": 0, "symbols_per_word": -1, "repeated_line_share": -1, "repeated_word_share": -1,
-    "upper_share": -1, "digit_share": 0, "punctuation_share": 0, "line_length": 0,
+    "upper_share": -1, "digit_share": 0, "punctuation_share": 0, "distinct_share": 0, "line_length": 0,
 }
 
 
@@ -82,12 +82,16 @@ def measure(texts: Texts) -> tuple[dict[str, np.ndarray], np.ndarray]:
     covered = np.concatenate([[0], np.cumsum(np.cumsum(covers) > 0)])
     n_repeat_words = np.diff(covered[texts.word_offsets])
 
+    word_text = np.repeat(each, n_words)
+    earlier_word, _ = _repeats(texts.word_hashes, word_text)
+    distinct = n_words - np.bincount(word_text[earlier_word], minlength=len(texts))
+
     counts = dict(zip(COUNTS, (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words), strict=True))
     words, chars = np.maximum(n_words, 1), np.maximum(word_chars, 1)
     table = np.stack([
         np.log1p(n_words), word_chars / words, n_symbols / words, n_dup_lines / np.maximum(n_lines, 1),
         n_repeat_words / words, texts.per_text(_UPPER[texts.data]) / chars, texts.per_text(_DIGIT[texts.data]) / chars,
-        texts.per_text(_PUNCTUATION[texts.data]) / words, n_words / np.maximum(n_lines, 1),
+        texts.per_text(_PUNCTUATION[texts.data]) / words, distinct / np.sqrt(words), n_words / np.maximum(n_lines, 1),
     ], axis=1)
     return counts, table
 

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from tallyframe.llm.co_training import _views, fit_classifier
+from tallyframe.llm.quality_rules import MEASURES, measure
+from tallyframe.llm.words import portions
 
 
 def test_content_tells_quality_at_every_length():
@@ -22,3 +24,10 @@ def test_content_tells_quality_at_every_length():
     right = (fit_classifier(content[:240], good[:240]).log_odds(content[240:]) > 0) == good[240:]
     for n in (300, 1_000, 10_000):
         assert right[lengths[240:] == n].mean() >= 0.9
+
+
+def test_distinct_words_are_measured():
+    texts = ["a b c a", "a b", None, "x x x x x x x x x"]
+    (_, found), = portions(pa.array(texts))
+    got = measure(found)[1][:, list(MEASURES).index("distinct_share")]
+    assert np.allclose(got, [3 / 2, 2 / np.sqrt(2), 0, 1 / 3])
