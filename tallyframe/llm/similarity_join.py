@@ -77,11 +77,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     cells[i], counts[i] = own_cells, own_counts.astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"][rows], pa.array([len(s) for s in sets], pa.int64()),
+                    batch["doc_id"][rows], batch["key"][rows], pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_hash(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array(cells, pa.list_(pa.int64())), pa.array(counts, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "item", "cells", "counts"],
+                ["doc_id", "key", "n_shingles", "item", "cells", "counts"],
             )
 
 
@@ -213,10 +213,11 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     linked with nothing. ``n_copies`` counts the documents with the same set of
     shingles. Repeated rows are documents of their own.
     """
-    docs = docs.select("doc_id", "text")
+    # Unlike doc_id, the key is never null.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = save(
-        docs.mapInArrow(_sign, f"doc_id {kind}, n_shingles bigint, item bigint, cells array<bigint>, counts binary"),
+        docs.mapInArrow(_sign, f"doc_id {kind}, key bigint, n_shingles bigint, item bigint, cells array<bigint>, counts binary"),
         "similarity-signatures",
     )
     items = signed.where(F.col("item").isNotNull())
@@ -226,8 +227,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     members = save(members.distinct().join(shared, "cell"), "similarity-cells")
     wanted = save(members.select("item").distinct(), "similarity-items")
     # One document for each item to be compared.
-    sources = items.join(wanted, "item").groupBy("item").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = docs.join(sources, "doc_id", "left_semi").mapInArrow(_collect_sets, "item bigint, shingles binary")
+    sources = items.join(wanted, "item").groupBy("item").agg(F.min("key").alias("key")).select("key")
+    sets = docs.join(sources, "key", "left_semi").mapInArrow(_collect_sets, "item bigint, shingles binary")
     sets = save(sets.dropDuplicates(["item"]), "similarity-sets")
 
     leader = F.min(F.struct(F.xxhash64("item", F.lit("rank")).alias("rank"), F.col("item").alias("leader")))

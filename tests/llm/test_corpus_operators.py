@@ -107,6 +107,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == _classes_by_brute_force(texts)
 
 
+def test_texts_without_an_id_link_others(spark):
+    words = _prose(9, 100, 5_000).split()
+    texts = [" ".join([*words[:100 - n], *(f"new{i}" for i in range(n))]) for n in (0, 8, 16)]
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (3, texts[2])], "doc_id bigint, text string")
+    assert {r.component_id for r in similarity_classes(docs).collect()} == {1}
+
+
 def test_tree_finds_all_points_that_may_overlap():
     rng = np.random.default_rng(5)
     base = rng.poisson(3, (20, 16))
