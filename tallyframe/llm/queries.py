@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.co_training import fit_quality_classifier, score_quality
+from tallyframe.llm.filter_audit import audit_filters
 from tallyframe.llm.language import fit_languages, identify_languages
 from tallyframe.llm.line_dedup import remove_repeated_lines
 from tallyframe.llm.mixing import mixing_amounts
@@ -17,6 +18,7 @@ from tallyframe.llm.sharding import assign_shards
 from tallyframe.llm.similarity_join import similarity_classes
 from tallyframe.llm.tables import read_table
 from tallyframe.llm.url_filter import Rule, judge_urls
+from tallyframe.sources.tables import table_path
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -84,3 +86,8 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates."""
     return similarity_classes(read_table(spark, tables_dir, "documents"))
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove, in every order, per source."""
+    return audit_filters(spark, table_path(tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
