@@ -72,10 +72,10 @@ def mixing_plan(docs: DataFrame, weights: Sequence[int], max_epochs: int, seed:
     words = save(docs.select("source", word_count(F.col("text")).alias("size"), mixing_key(seed).alias("key")), "mixing-words")
     ranges = save(words.groupBy("source", key_range.alias("range")).agg(F.sum("size").alias("size")), "mixing-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
-    epochs = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
-    targets = targets.select("*", epochs.alias("epochs")).select(
-        "*", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("bigint").alias("rest")
-    )
+    # Whole words first: a rest that rounds up to the source's size is one more epoch.
+    words_due = F.round("target").cast("bigint")
+    epochs = F.coalesce(F.floor(words_due / F.nullif("source_size", F.lit(0))), F.lit(0))
+    targets = targets.select("*", epochs.alias("epochs")).select("*", (words_due - F.col("epochs") * F.col("source_size")).alias("rest"))
 
     def holding_cut(rows: DataFrame, column: str) -> DataFrame:
         """For each source, the row in whose words the rest ends, and the words before it."""

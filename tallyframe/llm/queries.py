@@ -13,6 +13,7 @@ from tallyframe.llm.language import fit_languages, identify_languages
 from tallyframe.llm.line_dedup import remove_repeated_lines
 from tallyframe.llm.mixing import mixing_amounts
 from tallyframe.llm.packing import pack_documents
+from tallyframe.llm.personal_data import find_personal_data
 from tallyframe.llm.quality_rules import fit_quality_rules, quality_verdicts
 from tallyframe.llm.sharding import assign_shards
 from tallyframe.llm.similarity_join import similarity_classes
@@ -91,3 +92,8 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five document filters remove, in every order, per source."""
     return audit_filters(spark, table_path(tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where e-mail addresses, IP addresses, card and phone numbers stand in every document."""
+    return find_personal_data(read_table(spark, tables_dir, "documents"))
