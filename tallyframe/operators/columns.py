@@ -72,21 +72,3 @@ def row_total(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
     for c in cols[1:]:
         total = total + F.col(c)
     return df.withColumn(out, total)
-
-
-def conform_lookup(df: DataFrame, key: str = "noc", label: str = "region", alias: str = "region_name") -> DataFrame:
-    """A code lookup as exactly (key, alias), whatever its delivered header.
-
-    Names are lower-cased. The key is ``key`` if present, else the first
-    column. The label is ``label`` if present, else ``alias``, else the key
-    itself, so a lookup without labels maps every code to itself.
-    """
-    df = df.toDF(*[c.lower() for c in df.columns])
-    key_col = F.col(key) if key in df.columns else F.col(df.columns[0])
-    if label in df.columns:
-        label_col = F.col(label)
-    elif alias in df.columns:
-        label_col = F.col(alias)
-    else:
-        label_col = key_col
-    return df.select(key_col.alias(key), label_col.alias(alias))

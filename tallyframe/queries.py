@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe import schemas
 from tallyframe.functions import parse_year
 from tallyframe.operators.columns import drop_null_rows
-from tallyframe.plans import charts, insights, jobs, models, quality, reports, rulings, uploads
+from tallyframe.plans import archive, changes, charts, insights, jobs, models, quality, reports, rulings, uploads
 from tallyframe.plans.entries import clean_entries as _clean
 from tallyframe.sources.workspace import fresh_dir
 from tallyframe.streaming.incremental import load_incrementally, read_loaded
@@ -357,3 +357,19 @@ def event_medal_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def athlete_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.athlete_region_history(cleaned(spark, tables_dir))
+
+
+def load_csv_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write feed and lookup as CSV files, read them back with inferred types and count by region."""
+    return archive.count_by_lookup_form(
+        spark, read_entries(spark, tables_dir), read_committees(spark, tables_dir), fresh_dir(spark, "csv-archive")
+    )
+
+
+def publish_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish what the newest load changed in the six reports."""
+    return changes.publish_report_changes(cleaned(spark, tables_dir), fresh_dir(spark, "report-changes"))
+
+
+def medal_tally_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rulings.medal_tally_history(cleaned(spark, tables_dir), read_medal_changes(spark, tables_dir))

@@ -54,15 +54,21 @@ def read_csv(spark: SparkSession, path: str, null_value: str | None = None, mult
     return reader.csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Like read_csv but with column types inferred from the data (an extra pass)."""
-    return (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", str(multiline).lower())
-        .option("inferSchema", "true")
-        .csv(path)
-    )
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A folder written by write_csv, with column types inferred from all values.
+
+    A column gets a type only if each of its values is written just as that type
+    writes it, so 007, 1e1 or 24.0 beside 24 keep their column text and no value
+    changes. A column without values is text.
+    """
+    text = spark.read.options(**_DIALECT).option("nullValue", _READ_NULL).option("emptyValue", "").option("multiLine", "true").csv(path)
+    names = text.columns
+    text = text.toDF(*[f"c{i}" for i in range(len(names))])
+    kinds = ("bigint", "double", "boolean")
+    fits = [F.every(F.col(c).try_cast(k).cast("string").eqNullSafe(F.col(c))).alias(f"{c}_{k}") for c in text.columns for k in kinds]
+    found = text.agg(*fits, *[F.count(c).alias(c) for c in text.columns]).first()
+    types = [next((k for k in kinds if found[c] and found[f"{c}_{k}"]), "string") for c in text.columns]
+    return text.select(*[F.col(c).cast(t).alias(name) for c, t, name in zip(text.columns, types, names, strict=True)])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list | None = None) -> int:

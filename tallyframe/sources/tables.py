@@ -71,13 +71,16 @@ def read_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_region_label(committees: DataFrame) -> DataFrame:
-    """The lookup with a ``region`` column, whatever its labels are headed.
+    """The lookup with columns ``noc`` and ``region``, whatever they are headed.
 
-    Without ``region`` the labels are in ``region_name``; a lookup without
-    either has its codes for labels.
+    Without ``noc`` the codes are in the first column. Without ``region`` the
+    labels are in ``region_name``; a lookup without either has its codes for
+    labels. Header case does not matter.
     """
     committees = lowercase_columns(committees)
-    if "region" in committees.columns or "noc" not in committees.columns:
+    if "noc" not in committees.columns:
+        committees = committees.toDF("noc", *committees.columns[1:])
+    if "region" in committees.columns:
         return committees
     label = "region_name" if "region_name" in committees.columns else "noc"
     return committees.withColumn("region", F.col(label))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import award_flags, parse_decimal, parse_year, round_half_up, safe_ratio, trim_spaces
 from tallyframe.operators.aggregates import aggregate_available, pivot_fill, reaggregate
-from tallyframe.operators.columns import conform_lookup, drop_null_rows, fill_or_add, row_total
+from tallyframe.operators.columns import drop_null_rows, fill_or_add, row_total
 from tallyframe.operators.joins import bounded_broadcast, lookup_join
 from tallyframe.operators.ranking import competition_rank, rank_within, top_per_group
 from tallyframe.sources.csv_files import read_csv, read_csv_inferred
-from tallyframe.sources.tables import MissingColumnsError, conform
+from tallyframe.sources.tables import MissingColumnsError, conform, with_region_label
 from tallyframe import schemas
 
 
@@ -74,7 +74,7 @@ def test_bounded_broadcast_falls_back_when_large(spark):
     assert bounded_broadcast(df, 5).count() == 10
 
 
-def test_conform_lookup_headers(spark):
+def test_lookup_headers(spark):
     cases = {
         "noc string, region string": ("K", "R"),
         "noc string, region_name string": ("K", "R"),
@@ -85,9 +85,7 @@ def test_conform_lookup_headers(spark):
     for ddl, want in cases.items():
         n = len(ddl.split(","))
         df = spark.createDataFrame([("K", "R")[:n]], ddl)
-        out = conform_lookup(df)
-        assert out.columns == ["noc", "region_name"]
-        assert tuple(out.first()) == want
+        assert tuple(with_region_label(df).select("noc", "region").first()) == want
 
 
 def test_missing_required_columns_are_named_together(spark):
@@ -168,8 +166,6 @@ def test_years_are_plain_numbers_and_huge_values_keep_the_mean(spark):
 
 
 def test_lookup_labels_under_other_headers(spark):
-    from tallyframe.sources.tables import with_region_label
-
     named = spark.createDataFrame([("AAA", "Alpha")], "NOC string, Region_Name string")
     assert with_region_label(named).first().region == "Alpha"
     assert with_region_label(named.select("NOC")).first().region == "AAA"
