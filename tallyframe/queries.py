@@ -13,13 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe import schemas
 from tallyframe.functions import parse_year
 from tallyframe.operators.columns import drop_null_rows
-from tallyframe.plans import archive, changes, charts, insights, jobs, models, quality, reports, rulings, uploads
+from tallyframe.plans import (
+    archive,
+    athletes,
+    changes,
+    charts,
+    events,
+    games_archive,
+    insights,
+    jobs,
+    models,
+    quality,
+    reconcile,
+    reports,
+    rulings,
+    uploads,
+)
 from tallyframe.plans.entries import clean_entries as _clean
 from tallyframe.sources.workspace import fresh_dir
 from tallyframe.streaming.incremental import load_incrementally, read_loaded
 from tallyframe.sources.tables import (
     read_committees,
     read_entries,
+    read_event_register,
     read_medal_changes,
     read_upload_batches,
 )
@@ -373,3 +389,56 @@ def publish_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def medal_tally_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rulings.medal_tally_history(cleaned(spark, tables_dir), read_medal_changes(spark, tables_dir))
+
+
+# Registered events and athletes.
+
+def assign_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every entry its event's stable id; set entries of unregistered events aside."""
+    return events.write_event_ids(
+        read_entries(spark, tables_dir), read_event_register(spark, tables_dir), fresh_dir(spark, "event-ids")
+    )
+
+
+def publish_results_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish who holds the medals of every event after medal rulings."""
+    return events.publish_results_book(
+        corrected_entries(spark, tables_dir), read_event_register(spark, tables_dir), fresh_dir(spark, "results-book")
+    )
+
+
+def possible_duplicate_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return athletes.possible_duplicate_athletes(read_entries(spark, tables_dir))
+
+
+def athlete_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return athletes.athlete_retention(_prepared(spark, tables_dir))
+
+
+def build_athlete_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve each athlete's entries into one record and write the register."""
+    return athletes.write_athlete_register(
+        read_entries(spark, tables_dir), read_committees(spark, tables_dir), fresh_dir(spark, "athlete-register")
+    )
+
+
+def export_athlete_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export a JSON profile of every athlete."""
+    register = athletes.athlete_register(read_entries(spark, tables_dir), read_committees(spark, tables_dir))
+    return athletes.export_athlete_profiles(
+        register, corrected_entries(spark, tables_dir), fresh_dir(spark, "athlete-profiles")
+    )
+
+
+def participation_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.participation_cube(cleaned(spark, tables_dir))
+
+
+def reconcile_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare delivered records with the feed before merging them."""
+    return reconcile.reconcile_uploads(read_upload_batches(spark, tables_dir), read_entries(spark, tables_dir))
+
+
+def refresh_games_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep an archive with a folder per Games and add the newest load to it."""
+    return games_archive.refresh_with_newest_load(cleaned(spark, tables_dir), fresh_dir(spark, "games-archive"))

@@ -62,6 +62,9 @@ REQUIRED_MEDAL_CHANGE_COLUMNS = ("change_id", "athlete_id", "games", "event", "n
 UPLOAD_BATCHES = _schema("batch_id bigint, file_name string, received_at timestamp, body string")
 REQUIRED_UPLOAD_COLUMNS = ("batch_id", "received_at", "body")
 
+EVENT_REGISTER = _schema("event_id bigint, sport string, event string, team_event boolean")
+REQUIRED_REGISTER_COLUMNS = ("event_id", "sport", "event")
+
 CLEAN_ENTRIES = _schema(
     "id bigint, name string, sex string, age double, height double, weight double, "
     "team string, noc string, games string, year int, season string, city string, "

@@ -104,3 +104,9 @@ def read_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV files, one row per file with its whole body."""
     df = spark.read.parquet(table_path(tables_dir, "upload_batches"))
     return conform(df, schemas.UPLOAD_BATCHES, schemas.REQUIRED_UPLOAD_COLUMNS, "upload_batches")
+
+
+def read_event_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The register of events with their stable ids."""
+    df = spark.read.parquet(table_path(tables_dir, "event_register"))
+    return conform(df, schemas.EVENT_REGISTER, schemas.REQUIRED_REGISTER_COLUMNS, "event_register")
