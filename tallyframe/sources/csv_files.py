@@ -10,7 +10,7 @@ outer spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,18 @@ _DIALECT = {
 _READ_NULL = "\u0000"
 
 
+# The types that are inferred, with how their values are written as text. Other text
+# is not parsed as that type: each failure is an exception, which costs far more.
+_KINDS = {
+    "bigint": r"^-?[0-9]+$",
+    "double": r"^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|NaN|-?Infinity)$",
+    "boolean": r"^(true|false)$",
+}
+
+# A file whose fields may hold line breaks is read by one task, so files are kept to this many rows.
+_ROWS_PER_FILE = 500_000
+
+
 class ReportHeaderError(ValueError):
     """A report folder's header differs from the expected column names."""
 
@@ -64,10 +76,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.options(**_DIALECT).option("nullValue", _READ_NULL).option("emptyValue", "").option("multiLine", "true").csv(path)
     names = text.columns
     text = text.toDF(*[f"c{i}" for i in range(len(names))])
-    kinds = ("bigint", "double", "boolean")
-    fits = [F.every(F.col(c).try_cast(k).cast("string").eqNullSafe(F.col(c))).alias(f"{c}_{k}") for c in text.columns for k in kinds]
-    found = text.agg(*fits, *[F.count(c).alias(c) for c in text.columns]).first()
-    types = [next((k for k in kinds if found[c] and found[f"{c}_{k}"]), "string") for c in text.columns]
+
+    def fits(c: str, kind: str) -> Column:
+        same = F.col(c).try_cast(kind).cast("string").eqNullSafe(F.col(c))
+        return F.every(F.col(c).isNull() | F.when(F.col(c).rlike(_KINDS[kind]), same).otherwise(False)).alias(f"{c}_{kind}")
+
+    found = text.agg(*[fits(c, k) for c in text.columns for k in _KINDS], *[F.count(c).alias(c) for c in text.columns]).first()
+    types = [next((k for k in _KINDS if found[c] and found[f"{c}_{k}"]), "string") for c in text.columns]
     return text.select(*[F.col(c).cast(t).alias(name) for c, t, name in zip(text.columns, types, names, strict=True)])
 
 
@@ -86,7 +101,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list |
             out = out.sortWithinPartitions(*order)
     elif order:
         out = out.orderBy(*order)
-    out.write.mode("overwrite").options(**_DIALECT).option("emptyValue", '""').csv(path)
+    writer = out.write.mode("overwrite").options(**_DIALECT).option("emptyValue", '""')
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.csv(path)
     written = (
         df.sparkSession.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
         .options(**_DIALECT)

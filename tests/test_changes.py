@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tallyframe import queries
 from tallyframe.plans import changes
 from tallyframe.plans.archive import region_counts
+from tallyframe.sources import csv_files
 from tallyframe.sources.csv_files import read_csv_inferred, write_csv
 from tallyframe.sources.tables import read_medal_changes
 
@@ -83,3 +85,11 @@ def test_tally_history_equals_a_tally_per_day(spark, folder, request):
     got = queries.medal_tally_history(spark, tables).collect()
     assert len(got) == len(want) > 0
     assert {tuple(row) for row in got} == want
+
+
+def test_csv_folder_is_split_into_files_of_bounded_length(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "_ROWS_PER_FILE", 2)
+    df = spark.range(5).coalesce(1)
+    assert write_csv(df, f"{scratch_dir}/t") == 5
+    assert len(glob.glob(f"{scratch_dir}/t/*.csv")) == 3
+    assert sorted(r.id for r in read_csv_inferred(spark, f"{scratch_dir}/t").collect()) == [0, 1, 2, 3, 4]
