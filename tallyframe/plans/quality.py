@@ -35,9 +35,23 @@ MEASUREMENT_OUTCOMES = ("parsed", "na_text", "missing", "rejected")
 _DAY_MICROS = 86_400_000_000
 
 
+# Whole rows that one task compares with each other.
+ROWS_COMPARED = 250_000
+
+
+def _equal_rows_together(raw: DataFrame) -> DataFrame:
+    """Deal rows out by all their columns before they are compared.
+
+    Nearly all rows differ, so combining them in the tasks that read the files
+    would only fill memory with whole files. The number of tasks follows the
+    number of rows, so that what one of them holds stays the same.
+    """
+    return raw.select(*RAW_COLUMNS).repartition(1 + raw.count() // ROWS_COMPARED, *RAW_COLUMNS)
+
+
 def entries_deduplicated(raw: DataFrame) -> DataFrame:
     """Raw rows with exact repeats removed; nulls compare equal."""
-    return raw.select(*RAW_COLUMNS).distinct()
+    return _equal_rows_together(raw).distinct()
 
 
 def duplicate_entry_report(raw: DataFrame) -> DataFrame:
