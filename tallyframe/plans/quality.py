@@ -57,7 +57,8 @@ def entries_deduplicated(raw: DataFrame) -> DataFrame:
 def duplicate_entry_report(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that occur at least twice, with their number of copies."""
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        _equal_rows_together(raw)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

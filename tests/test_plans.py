@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tallyframe import queries
+from tallyframe import queries, schemas
+from tallyframe.plans import quality
 
 
 def _plan(df) -> str:
@@ -39,3 +40,17 @@ def test_no_python_in_report_plans(spark, sf001):
     for name in ("medal_tally", "career_summary", "event_participation", "games_summary", "entry_quality_profile"):
         plan = _plan(getattr(queries, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_COMPARED", 2)
+    names = [f.name for f in schemas.RAW_ENTRIES.fields]
+    made_up = [tuple(i if n in ("id", "batch_id") else None for n in names) for i in (1, 2, 2, 3, 3, 3)]
+    raw = spark.createDataFrame(made_up, schemas.RAW_ENTRIES)
+    for df in (quality.entries_deduplicated(raw), quality.duplicate_entry_report(raw)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # The plan lists the last step first: nothing is combined below the exchange.
+        assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
+        assert "hashpartitioning(id" in plan and ", 4)" in plan
+    assert sorted(r.id for r in quality.entries_deduplicated(raw).collect()) == [1, 2, 3]
+    assert sorted((r.id, r.copies) for r in quality.duplicate_entry_report(raw).collect()) == [(2, 2), (3, 3)]
