@@ -48,9 +48,14 @@ def test_rows_are_dealt_out_before_they_are_compared(spark, monkeypatch):
     made_up = [tuple(i if n in ("id", "batch_id") else None for n in names) for i in (1, 2, 2, 3, 3, 3)]
     raw = spark.createDataFrame(made_up, schemas.RAW_ENTRIES)
     for df in (quality.entries_deduplicated(raw), quality.duplicate_entry_report(raw)):
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = _plan(df)
         # The plan lists the last step first: nothing is combined below the exchange.
         assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
         assert "hashpartitioning(id" in plan and ", 4)" in plan
     assert sorted(r.id for r in quality.entries_deduplicated(raw).collect()) == [1, 2, 3]
     assert sorted((r.id, r.copies) for r in quality.duplicate_entry_report(raw).collect()) == [(2, 2), (3, 3)]
+
+
+def test_cube_multiplies_combinations_and_not_athletes(spark, sf001):
+    levels = [line for line in _plan(queries.participation_cube(spark, sf001)).splitlines() if "Expand" in line]
+    assert levels and not any(" id#" in line or "[id#" in line for line in levels)
