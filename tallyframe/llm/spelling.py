@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,22 +36,32 @@ WORDS_HELD, EDITS_HELD = 200_000, 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 
+# Gives the texts of a batch of documents.
+Texts = Callable[[pa.RecordBatch], Iterable[str | None]]
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def stored_texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    return (text.as_py() for text in batch["text"])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], texts: Texts) -> Iterator[pa.RecordBatch]:
     held = Counter()
     for batch in batches:
-        for text in batch["text"]:
+        for text in texts(batch):
             # Lower-casing bytes changes A-Z only.
-            held.update(LETTERS.findall((text.as_py() or "").encode().lower().decode()))
+            held.update(LETTERS.findall((text or "").encode().lower().decode()))
             if len(held) > WORDS_HELD:
                 yield pa.RecordBatch.from_pydict({"word": list(held), "n": list(held.values())})
                 held.clear()
     yield pa.RecordBatch.from_pydict({"word": pa.array(held, pa.string()), "n": pa.array(held.values(), pa.int64())})
 
 
-def count_words(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
+def count_words(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, texts: Texts = stored_texts
+) -> DataFrame:
     """(word, n) of the letter runs in all texts, with A-Z in lower case."""
-    words = docs.select("text").mapInArrow(_count_words, "word string, n bigint")
+    docs = docs.select("text") if texts is stored_texts else docs
+    words = docs.mapInArrow(lambda batches: _count_words(batches, texts), "word string, n bigint")
     words = words.where(F.length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n"))
     return words.where(F.col("n") >= min_count)
 
@@ -171,7 +181,9 @@ def add_roots(words: DataFrame) -> DataFrame:
     return words.join(links, "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
-def group_spellings(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
+def group_spellings(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT, texts: Texts = stored_texts
+) -> DataFrame:
     """Every word of the texts with its more usual form and the root of its group.
 
     Words are runs of letters with at least ``min_length`` characters that occur at
@@ -179,9 +191,11 @@ def group_spellings(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: in
     first in code-point order of equals, if it is FORM_RATIO times as frequent as the
     word, else null; ``form_n`` is its count and ``n_near`` the number of near words.
     Null and empty texts have no words; repeated rows count again; without words the
-    result is empty. Other columns of ``docs`` play no part.
+    result is empty. Other columns of ``docs`` play no part, unless ``texts`` reads
+    them: it makes the texts of a batch of ``docs`` while their words are counted, so
+    that changed texts need no Python process and no copy of their own.
     """
-    words = save(count_words(docs, min_length, min_count), "spelling-words")
+    words = save(count_words(docs, min_length, min_count, texts), "spelling-words")
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
