@@ -114,24 +114,28 @@ def fingerprint_texts(texts: Texts, lexicon: np.ndarray) -> list[str]:
     return [row.tobytes().hex() for row in codes]
 
 
+def fingerprint_batches(
+    batches: Iterator[pa.RecordBatch], lexicon: np.ndarray, columns: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    """Batches with each text column in ``columns`` replaced by its fingerprint, under the given name."""
+    for batch in batches:
+        made = [
+            pa.array([code for _, texts in portions(batch[c]) for code in fingerprint_texts(texts, lexicon)], pa.string())
+            if c in columns else batch[c]
+            for c in batch.schema.names
+        ]
+        yield pa.RecordBatch.from_arrays(made, [columns.get(c, c) for c in batch.schema.names])
+
+
 def add_fingerprints(rows: DataFrame, lexicon: np.ndarray, columns: Mapping[str, str]) -> DataFrame:
     """``rows`` with each text column in ``columns`` replaced by its fingerprint, under the given name.
 
     Equal texts have equal fingerprints; null counts as an empty text.
     """
-
-    def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [
-                pa.array([code for _, texts in portions(batch[c]) for code in fingerprint_texts(texts, lexicon)], pa.string())
-                if c in columns else batch[c]
-                for c in batch.schema.names
-            ]
-            yield pa.RecordBatch.from_arrays(made, names)
-
     names = [columns.get(c, c) for c in rows.columns]
     kinds = ["string" if c in columns else kind for c, kind in rows.dtypes]
-    return rows.mapInArrow(fingerprinted, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True)))
+    schema = ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True))
+    return rows.mapInArrow(lambda batches: fingerprint_batches(batches, lexicon, columns), schema)
 
 
 @F.pandas_udf(DoubleType())
