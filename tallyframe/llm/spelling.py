@@ -7,8 +7,10 @@ written out and joined with the reduced vocabulary. Only the original words deci
 whether a pair is near.
 
 The shorter a word, the more symbols it takes to tell words of its length apart.
-Each length has its own alphabet, which grows with the vocabulary; words one letter
-longer are also reduced in it, to meet their shorter neighbours.
+Each length has its own alphabet, which grows with the vocabulary. Words one letter
+longer are also reduced in it, without one of their letters, to meet their shorter
+neighbours. So pairs of different length are found from the longer word only, and
+turned round afterwards.
 """
 
 from __future__ import annotations
@@ -92,44 +94,37 @@ def _before_and_after(reduced: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before, before[:, -1:] - before
 
 
-def _key(numbers: np.ndarray, length: int, alphabet: int) -> np.ndarray:
-    return mix(numbers + np.uint64(length * 2 + (length - alphabet)) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+def _key(numbers: np.ndarray, length: int) -> np.ndarray:
+    return mix(numbers + np.uint64(length * 0xD6E8FEB86659FD93 % (1 << 64))).view(np.int64)
 
 
 def own_keys(words: list[str], total: int) -> np.ndarray:
-    """Keys of words of one length, in its own alphabet and in that of the length below."""
+    """Keys of words of one length."""
     length = len(words[0])
-    keys = [
-        _key(_before_and_after(_reduce(words, symbols_for(a, total)))[0][:, -1], length, a) for a in (length, length - 1) if a
-    ]
-    return np.stack(keys, axis=1)
+    return _key(_before_and_after(_reduce(words, symbols_for(length, total)))[0][:, -1], length)
 
 
 def edited_keys(words: list[str], total: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(rows, keys) of all reduced words up to one edit away from words of one length, each once."""
+    """(rows, keys) of all reduced words with up to one letter replaced or deleted, each once, from words of one length."""
     length = len(words[0])
     everyone = np.arange(len(words))
     symbols = symbols_for(length, total)
     reduced = _reduce(words, symbols)
-    before, after = _before_and_after(reduced)
-    yield everyone, _key(before[:, -1], length, length)
-    powers = _powers(length + 1)
-    shift = np.uint64(_BASE)
+    numbers = _before_and_after(reduced)[0][:, -1]
+    yield everyone, _key(numbers, length)
+    powers = _powers(length)
     for symbol in np.arange(1, symbols + 1, dtype=np.uint64):
-        # Putting a symbol before its equal is the same as putting it behind.
         rows, at = np.nonzero(reduced != symbol)
-        yield rows, _key(before[rows, -1] + (symbol - reduced[rows, at]) * powers[at + 1], length, length)
-        yield rows, _key(before[rows, at] * shift + symbol * powers[at] + after[rows, at], length + 1, length)
-        yield everyone, _key(before[:, -1] * shift + symbol, length + 1, length)
+        yield rows, _key(numbers[rows] + (symbol - reduced[rows, at]) * powers[at], length)
     if length > 1:
         reduced = _reduce(words, symbols_for(length - 1, total))
-        terms = reduced * powers[1:]
+        terms = reduced * powers
         # With inverse steps, what stands before the gap moves one place down.
         down = np.uint64(pow(_BASE, -1, 1 << 64))
         before, after = _before_and_after(reduced)
-        last = np.ones((len(words), 1), dtype=bool)
+        last = np.ones((len(words), 1), dtype=bool)  # of equal letters in a row, only the last is deleted
         rows, at = np.nonzero(np.hstack([reduced[:, 1:] != reduced[:, :-1], last]))
-        yield rows, _key(before[rows, at] * down + after[rows, at] - terms[rows, at], length - 1, length - 1)
+        yield rows, _key(before[rows, at] * down + after[rows, at] - terms[rows, at], length - 1)
 
 
 def _by_length(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[tuple[list[str], list[int]]]:
@@ -150,18 +145,21 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def reduce_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, counts in _by_length(batches, total):
-            for keys in own_keys(group, total).T:
-                yield pa.RecordBatch.from_pydict({"key": np.ascontiguousarray(keys), "near": group, "near_n": counts})
+            yield pa.RecordBatch.from_pydict({"key": own_keys(group, total), "near": group, "near_n": counts})
 
     def edit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, _ in _by_length(batches, total):
-            texts = pa.array(group, pa.string())
+        for group, counts in _by_length(batches, total):
+            words_of = pa.table({"word": pa.array(group, pa.string()), "n": pa.array(counts, pa.int64())})
             for rows, keys in edited_keys(group, total):
-                yield pa.RecordBatch.from_arrays([pa.array(keys), texts.take(pa.array(rows))], ["key", "word"])
+                yield from words_of.take(pa.array(rows)).add_column(0, "key", pa.array(keys)).combine_chunks().to_batches()
 
     reduced = words.mapInArrow(reduce_all, "key bigint, near string, near_n bigint")
-    edited = words.mapInArrow(edit_all, "key bigint, word string")
-    return edited.join(reduced, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    edited = words.mapInArrow(edit_all, "key bigint, word string, n bigint")
+    pairs = edited.join(reduced, "key").where(F.levenshtein("word", "near", 1) == 1)
+    found = F.struct("word", "near", "near_n")
+    turned = F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    longer = F.length("word") > F.length("near")
+    return pairs.select(F.explode(F.when(longer, F.array(found, turned)).otherwise(F.array(found))).alias("pair")).select("pair.*")
 
 
 def add_roots(words: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from tallyframe.llm.spelling import group_spellings
+from tallyframe.llm.spelling import edited_keys, group_spellings, symbols_for
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -55,3 +55,9 @@ def test_same_groups_as_comparing_all_words(spark):
 def test_no_words(spark):
     assert group_spellings(spark.createDataFrame([(None,), ("a b",)], "text string")).collect() == []
     assert group_spellings(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_only_replaced_and_deleted_letters_are_written_out():
+    words = ["stream", "streak", "settle"]
+    made = sum(len(rows) for rows, _ in edited_keys(words, 100_000))
+    assert made <= len(words) * (1 + 6 * (symbols_for(6, 100_000) - 1) + 6)
