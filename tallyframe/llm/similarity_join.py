@@ -9,8 +9,10 @@ above, and so do those of the upper corners of two nodes, so most pairs are
 never looked at. What is left is verified on the shingles themselves.
 
 Pairs inside a large group of near copies need not all be formed: items are
-first linked to a common leader of their cells, then to the few items that may be
-most similar, and only then all pairs are searched whose ends are still apart.
+first linked to a common leader of their cells. Then the cells whose items are not
+all connected are searched, likeliest pairs first, for links between items that are
+still apart. A search returns only links that connect something, so there are fewer
+of them than items.
 """
 
 from __future__ import annotations
@@ -31,12 +33,12 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, HASHES_PER_BAND = 48, 4
 COUNT_GROUPS = 128
-# Most likely partners of an item that are tried before all others.
-PARTNERS = 8
+# Each group is split further for a closer bound on the pairs that the tree leaves.
+FINER = 8
 NODE_SIZE = 8
 # Cells with more items are searched in blocks of about this many.
 BLOCK_ITEMS = 2_000
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 5_000
 
 _KEYS = mix(np.arange(1, 2 * BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32)
 _FLIPS, _FACTORS = _KEYS[::2], _KEYS[1::2] | np.uint32(1)
@@ -52,8 +54,8 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum()], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Cell ids (one per band) and shingles per group, of sets that aren't empty."""
+def _cells(sets: list[np.ndarray]) -> np.ndarray:
+    """Cell ids (one per band) of sets that aren't empty."""
     shingles = np.concatenate(sets)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -61,9 +63,7 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     cells = np.zeros((len(sets), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for part in np.moveaxis(least.reshape(len(sets), BANDS, HASHES_PER_BAND), 2, 0):
         cells = mix(cells * np.uint64(0x9E3779B97F4A7C15) + part)
-    group = (shingles % np.uint64(COUNT_GROUPS)).astype(np.int64) + np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * COUNT_GROUPS
-    counts = np.bincount(group, minlength=len(sets) * COUNT_GROUPS).reshape(len(sets), COUNT_GROUPS)
-    return cells.view(np.int64), counts
+    return cells.view(np.int64)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,17 +71,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in portions(batch["text"]):
             sets = shingle_sets(texts)
             full = [i for i, s in enumerate(sets) if len(s)]
-            cells, counts = [None] * len(sets), [None] * len(sets)
+            cells = [None] * len(sets)
             if full:
-                for i, own_cells, own_counts in zip(full, *_signatures([sets[i] for i in full]), strict=True):
-                    cells[i], counts[i] = own_cells, own_counts.astype("<u4").tobytes()
+                for i, own in zip(full, _cells([sets[i] for i in full]), strict=True):
+                    cells[i] = own
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"][rows], batch["key"][rows], pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_hash(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array(cells, pa.list_(pa.int64())), pa.array(counts, pa.binary()),
+                    pa.array(cells, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "key", "n_shingles", "item", "cells", "counts"],
+                ["doc_id", "key", "n_shingles", "item", "cells"],
             )
 
 
@@ -156,43 +156,54 @@ def overlapping_pairs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[a], order[b]
 
 
-def _likeliest(a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the pairs (a, b), each point's PARTNERS pairs with the largest possible similarity."""
-    bound = np.concatenate([np.minimum(counts[a[i : i + 4096]], counts[b[i : i + 4096]]).sum(axis=1) for i in range(0, len(a), 4096)] or [a])
+def _likeliest_first(a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (a, b) whose summed minima allow the threshold, those with the largest possible similarity first."""
+    overlap = np.concatenate([np.minimum(counts[a[i : i + 4096]], counts[b[i : i + 4096]]).sum(axis=1) for i in range(0, len(a), 4096)] or [a])
     sizes = counts.sum(axis=1)
-    bound = np.tile(bound / np.maximum(sizes[a] + sizes[b] - bound, 1), 2)
-    a, b = np.concatenate([a, b]), np.concatenate([b, a])
-    order = np.lexsort((-bound, a))
-    a, b = a[order], b[order]
-    best = np.arange(len(a)) - np.searchsorted(a, a) < PARTNERS
-    return a[best], b[best]
+    both = sizes[a] + sizes[b]
+    allowed = np.flatnonzero((100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * both)
+    order = allowed[np.argsort(-overlap[allowed] / both[allowed], kind="stable")]
+    return a[order], b[order]
 
 
-def _search_cells(rows: pd.DataFrame, likeliest: bool) -> pd.DataFrame:
-    """Pairs of items of one cell and block that aren't connected yet and may be similar."""
-    found = set()
-    for _, cell in rows.groupby(["cell", "block_a", "block_b"], sort=False):
-        items, groups = cell["item"].to_numpy(), cell["component"].to_numpy()
-        counts = np.frombuffer(b"".join(cell["counts"]), dtype="<u4").reshape(len(cell), -1).astype(np.int64)
-        a, b = overlapping_pairs(counts)
-        apart = groups[a] != groups[b]
-        a, b = a[apart], b[apart]
-        if likeliest:
-            a, b = _likeliest(a, b, counts)
-        a, b = items[a], items[b]
-        found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True))
-    return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+def search_cells(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that connect all similar items of each cell and block, beyond the known components."""
+    parent: dict[int, int] = {}
 
+    def root(component: int) -> int:
+        while (above := parent.get(component, component)) != component:
+            parent[component] = component = parent.get(above, above)
+        return component
 
-def _searched(apart: DataFrame, points: DataFrame, likeliest: bool) -> DataFrame:
-    """(a, b) of items that share a cell, are in different components and may be similar."""
-    sizes = apart.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("blocks"))
+    links = []
+    for _, cell in rows.groupby(["cell", "block_a", "block_b"], sort=False):
+        items, groups = cell["item"].tolist(), cell["component"].to_numpy()
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in cell["shingles"]]
+        fine = np.stack([np.bincount((s % np.uint64(FINER * COUNT_GROUPS)).astype(np.int64), minlength=FINER * COUNT_GROUPS) for s in sets])
+        a, b = overlapping_pairs(fine.reshape(len(sets), FINER, COUNT_GROUPS).sum(axis=1))
+        apart = groups[a] != groups[b]
+        a, b = _likeliest_first(a[apart], b[apart], fine.astype(np.int32))
+        for i, j, x, y in zip(a.tolist(), b.tolist(), groups[a].tolist(), groups[b].tolist(), strict=True):
+            x, y = root(x), root(y)
+            if x != y and similar(sets[i], sets[j]):
+                parent[x] = y
+                links.append((items[i], items[j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _search(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between items that share a cell, are in different components and are similar."""
+    cells = apart.groupBy("cell").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("item")).alias("members"))
+    # Near copies share many cells; of cells with the same items, one is enough.
+    cells = cells.groupBy("n", "members").agg(F.min("cell").alias("cell"))
+    cells = cells.select("cell", F.ceil(F.col("n") / BLOCK_ITEMS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("item", F.lit("block")), F.col("blocks")).cast("int")
-    blocks = apart.join(sizes, "cell").select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    blocks = apart.join(cells, "cell").select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     blocks = blocks.select("cell", "item", "component", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
-    tasks = apart.count() // ROWS_PER_TASK + apart.sparkSession.sparkContext.defaultParallelism
-    tasks = blocks.join(points, "item").groupBy(F.pmod(F.xxhash64("cell", "block_a", "block_b"), F.lit(tasks)))
-    return tasks.applyInPandas(lambda rows: _search_cells(rows, likeliest), "a bigint, b bigint").distinct()
+    blocks = save(blocks, "similarity-blocks")
+    tasks = blocks.count() // ROWS_PER_TASK + blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = blocks.join(sets, "item").groupBy(F.pmod(F.xxhash64("cell", "block_a", "block_b"), F.lit(tasks)))
+    return tasks.applyInPandas(search_cells, "a bigint, b bigint")
 
 
 def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -217,7 +228,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = save(
-        docs.mapInArrow(_sign, f"doc_id {kind}, key bigint, n_shingles bigint, item bigint, cells array<bigint>, counts binary"),
+        docs.mapInArrow(_sign, f"doc_id {kind}, key bigint, n_shingles bigint, item bigint, cells array<bigint>"),
         "similarity-signatures",
     )
     items = signed.where(F.col("item").isNotNull())
@@ -235,11 +246,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     pairs = members.join(members.groupBy("cell").agg(leader.alias("top")), "cell").groupBy("item").agg(F.min("top").alias("top"))
     pairs = pairs.select(F.col("item").alias("a"), F.col("top.leader").alias("b")).where(F.col("a") != F.col("b"))
     links = save(_verify(pairs, sets), "similarity-links")
-    points = items.join(wanted, "item").select("item", "counts").dropDuplicates(["item"])
-    points = save(points, "similarity-points")
-    for likeliest in (True, False):
-        pairs = _searched(save(_apart(members, links), "similarity-apart"), points, likeliest)
-        links = links.union(save(_verify(pairs, sets), "similarity-links"))
+    found = _search(save(_apart(members, links), "similarity-apart"), sets)
+    links = links.union(save(found, "similarity-links"))
 
     components = linked_components(links)
     per_item = items.groupBy("item").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
