@@ -69,10 +69,16 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Component (least node id) of every node, where nodes that share a group are linked.
 
     ``nodes`` has a column ``node`` (bigint, non-null); ``memberships`` has
-    ``node`` and ``group`` (any comparable type). Each group links its nodes to
-    its least one only. Nodes without groups are their own component.
+    ``node`` and ``group`` (any comparable type). A group is known by its least
+    node, its label, and only nodes with several labels link groups. So the rounds
+    run over labels, and most nodes take no part in them. Nodes without groups are
+    their own component.
     """
     members = save_round(memberships.select("node", "group"), "component-members")
-    firsts = members.groupBy("group").agg(F.min("node").alias("b"))
-    links = members.join(firsts, "group").select(F.col("node").alias("a"), "b")
-    return linked_components(links.union(nodes.select("node", "node")))
+    labels = members.groupBy("group").agg(F.min("node").alias("label"))
+    labelled = save_round(members.join(labels, "group").select("node", "label").distinct(), "component-labels")
+    least = labelled.groupBy("node").agg(F.min("label").alias("least"), F.count("*").alias("n")).where("n > 1")
+    links = labelled.join(least, "node").select(F.col("label").alias("a"), F.col("least").alias("b"))
+    components = linked_components(links.where(F.col("a") != F.col("b"))).withColumnRenamed("node", "label")
+    own = labelled.union(nodes.select("node", "node")).groupBy("node").agg(F.min("label").alias("label"))
+    return own.join(components, "label", "left").select("node", F.coalesce("component", "label").alias("component"))

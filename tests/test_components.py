@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 
 from tallyframe import queries
+from tallyframe.operators import components
 from tallyframe.operators.components import _with_least, connected_components, linked_components
 
 
@@ -64,3 +65,15 @@ def test_node_with_most_links_is_not_gathered(spark):
     split = _with_least(frame, len(links), hot_links=20)
     assert "BroadcastHashJoin" in split._jdf.queryExecution().toString()
     assert split.count() == len(links)
+
+
+def test_only_nodes_in_several_groups_are_linked(spark, monkeypatch):
+    # Made-up graph: ten groups of a hundred nodes; one node of each but the last is in the next group too.
+    rows = [(100 * g + i, g) for g in range(10) for i in range(100)] + [(100 * g + 50, g + 1) for g in range(9)]
+    counted = []
+    linked = components.linked_components
+    monkeypatch.setattr(components, "linked_components", lambda links: counted.append(links.count()) or linked(links))
+    members = spark.createDataFrame(rows, "node bigint, group int")
+    got = {r.node: r.component for r in connected_components(members.select("node"), members).collect()}
+    assert got == dict.fromkeys(range(1000), 0)
+    assert counted == [9]
