@@ -39,7 +39,8 @@ def medal_chance_model(entries: DataFrame, reg_param: float = 0.01) -> DataFrame
     Measurements are rounded to whole years, centimetres and kilograms and the
     fitting rows are grouped by (features, label) with their count as the
     instance weight, so the optimiser's passes run over a table whose size
-    follows the distinct feature combinations, not the feed. Missing
+    follows the distinct feature combinations, not the feed. That table is
+    saved once, as each step of the fit reads it again. Missing
     measurements take the fitting rows' mean; unseen categories get their own
     slot. Returns id, games, event, sport, region_name, sex, is_medalist,
     held_out and medal_probability.
@@ -50,15 +51,14 @@ def medal_chance_model(entries: DataFrame, reg_param: float = 0.01) -> DataFrame
         F.col("is_medalist").cast("double").alias("label"),
         _held_out().alias("held_out"),
     ).withColumns({c: F.coalesce(F.col(c), F.lit("(missing)")) for c in CATEGORY_FEATURES})
-    fitting = data.where(~F.col("held_out"))
-    means = fitting.agg(*[F.avg(c).alias(c) for c in NUMERIC_FEATURES]).first().asDict()
-    fill = {c: float(v) if v is not None else 0.0 for c, v in means.items()}
     features = [*CATEGORY_FEATURES, *NUMERIC_FEATURES]
-    weighted = (
-        fitting.na.fill(fill)
-        .groupBy(*features, "label")
-        .agg(F.count(F.lit(1)).cast("double").alias("__rows"))
-    )
+    rows = F.count(F.lit(1)).cast("double").alias("__rows")
+    fitting = save_round(data.where(~F.col("held_out")).groupBy(*features, "label").agg(rows), "medal-chance-rows")
+    # Rounded values and counts are whole numbers, so these are exactly the means over the entries.
+    known = {c: F.sum(F.when(F.col(c).isNotNull(), F.col("__rows"))) for c in NUMERIC_FEATURES}
+    means = fitting.agg(*[(F.sum(F.col(c) * F.col("__rows")) / n).alias(c) for c, n in known.items()])
+    fill = {c: float(v) if v is not None else 0.0 for c, v in means.first().asDict().items()}
+    weighted = fitting.na.fill(fill)
     indexed = [f"{c}__idx" for c in CATEGORY_FEATURES]
     encoded = [f"{c}__vec" for c in CATEGORY_FEATURES]
     pipeline = Pipeline(

@@ -43,6 +43,20 @@ def test_medal_chance_model_learns_a_planted_signal(spark):
     assert models.held_out_auc(preds) > 0.75
 
 
+def test_medal_chance_model_is_fitted_in_one_pass_over_the_entries(spark):
+    # Made-up athletes, half of them with a medal.
+    entries = _entries(spark, [(i, "F", "A", "R", 2000, "Summer", 160.0 + i % 30, i % 2 == 0) for i in range(200)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    models.medal_chance_model(entries.mapInPandas(counted, entries.schema))
+    assert read.value == 200
+
+
 def test_medal_forecast_extends_a_line(spark):
     # Made-up history: region L wins 2, 4, 6, 8 medals at four Summer Games;
     # region Z wins 3 then 0 (the line would go negative); region S has one Games.
