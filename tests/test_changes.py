@@ -55,6 +55,17 @@ def test_report_changes(spark, odd, scratch_dir):
         assert Counter((r.change, key_of(r)) for r in written) == Counter((m, k) for m, ks in marks.items() for k in ks)
 
 
+def test_careers_that_a_load_leaves_alone_are_only_counted(spark, tiny, scratch_dir):
+    entries = queries.cleaned(spark, tiny)
+    counts = {row.report: row for row in changes.publish_report_changes(entries, scratch_dir).collect()}
+    newest = max(row.loaded_at for row in entries.select("loaded_at").collect())
+    touched = {row.id for row in entries.where(entries.loaded_at == newest).select("id").collect()}
+    career = counts["athlete_career_summary"]
+    compared = spark.read.parquet(f"{scratch_dir}/compared/athlete_career_summary").collect()
+    assert {row.id for row in compared} == touched
+    assert career.added + career.changed + career.unchanged == entries.select("id", "name", "sex").distinct().count()
+
+
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_tally_history_equals_a_tally_per_day(spark, folder, request):
     tables = request.getfixturevalue(folder)
