@@ -21,15 +21,23 @@ from tallyframe.operators.joins import bounded_broadcast
 FOLDER = "folder"
 _LOADS = "loaded_at timestamp"
 
+# Text of varying length. Behind all other columns it leaves those alike from row to row,
+# so that rows on their way to their Games compress better.
+_VARYING = ("region_name", "team", "sport", "event", "name")
+
 
 def _write_games(entries: DataFrame, path: str) -> None:
     """Write a folder per Games; folders of other Games stay as they are."""
     # A null and an empty name would share a folder without the word in front.
     folder = F.coalesce(F.concat(F.lit("games "), "games"), F.lit("unknown"))
+    columns = [c for c in entries.columns if c not in _VARYING]
     (
         # Few files for each Games, and several tasks for a large one.
-        entries.withColumn(FOLDER, folder)
-        .hint("rebalance", FOLDER)
+        entries.select(*columns, *_VARYING)
+        .hint("rebalance", "games")
+        .withColumn(FOLDER, folder)
+        # Sorted files are smaller, and so is what the next refresh moves.
+        .sortWithinPartitions(FOLDER, "event", "team")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(FOLDER)

@@ -8,6 +8,7 @@ from itertools import combinations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe import queries
 from tallyframe.plans import events, games_archive, reconcile, reports
@@ -119,6 +120,15 @@ def test_refresh_rewrites_touched_games_only(spark, scratch_dir):
     assert len(kept) == 3 and all(any(name in f for name in ("2000 summer", "unknown", "A%2FB")) for f in kept)
 
 
+def test_archive_files_are_sorted_by_event(spark, scratch_dir):
+    events_of = F.concat(F.lit("Event "), F.col("id") * 7 % 10)
+    entries = _cleaned(spark, *[(i, "X", 1) for i in range(40)]).withColumn("event", events_of)
+    games_archive.build_archive(entries, scratch_dir)
+    for file in _files(scratch_dir):
+        held = [r.event for r in spark.read.parquet(file).collect()]
+        assert held and held == sorted(held)
+
+
 def test_stopped_refresh_is_finished_by_a_rerun(spark, scratch_dir):
     old, new = [(1, "X", 1), (2, "Y", 1)], [(3, "X", 2), (4, "Y", 2)]
     games_archive.build_archive(_cleaned(spark, *old), scratch_dir)
