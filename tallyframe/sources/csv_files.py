@@ -10,7 +10,7 @@ outer spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,8 +91,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list |
 
     ``single_file`` gathers the rows into one part file (the last aggregation
     still runs in parallel before that); ``order`` sorts the rows of the file.
-    Write errors propagate. The row count is read from the written folder,
-    which is a report, so the count does not recompute the report.
+    Write errors propagate. The rows are counted as they are written, so the
+    report is neither computed nor read again for it.
     """
     out = df
     if single_file:
@@ -101,17 +101,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list |
             out = out.sortWithinPartitions(*order)
     elif order:
         out = out.orderBy(*order)
+    written = Observation()
+    out = out.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite").options(**_DIALECT).option("emptyValue", '""')
     if not single_file:
         writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.csv(path)
-    written = (
-        df.sparkSession.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
-        .options(**_DIALECT)
-        .option("multiLine", "true")
-        .csv(path)
-    )
-    return written.count()
+    return written.get["rows"]
 
 
 def load_report(spark: SparkSession, path: str, schema: T.StructType, report: str) -> DataFrame:
