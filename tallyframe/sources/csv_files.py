@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.sources.workspace import fresh_dir
+
 # Options shared by the writer and the reader of report folders.
 _DIALECT = {
     "header": "true",
@@ -71,7 +73,9 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     A column gets a type only if each of its values is written just as that type
     writes it, so 007, 1e1 or 24.0 beside 24 keep their column text and no value
-    changes. A column without values is text.
+    changes. A column without values is text. The files are parsed once: their text is
+    kept as Parquet under the session's work folder while types are found, and the
+    result reads from there the columns it needs.
     """
     text = spark.read.options(**_DIALECT).option("nullValue", _READ_NULL).option("emptyValue", "").option("multiLine", "true").csv(path)
     names = text.columns
@@ -81,7 +85,11 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
         same = F.col(c).try_cast(kind).cast("string").eqNullSafe(F.col(c))
         return F.every(F.col(c).isNull() | F.when(F.col(c).rlike(_KINDS[kind]), same).otherwise(False)).alias(f"{c}_{kind}")
 
-    found = text.agg(*[fits(c, k) for c in text.columns for k in _KINDS], *[F.count(c).alias(c) for c in text.columns]).first()
+    seen, kept = Observation(), fresh_dir(spark, "parsed-csv")
+    checks = [*[fits(c, k) for c in text.columns for k in _KINDS], *[F.count(c).alias(c) for c in text.columns]]
+    text.observe(seen, *checks).write.parquet(kept)
+    found = seen.get
+    text = spark.read.schema(text.schema).parquet(kept)
     types = [next((k for k in _KINDS if found[c] and found[f"{c}_{k}"]), "string") for c in text.columns]
     return text.select(*[F.col(c).cast(t).alias(name) for c, t, name in zip(text.columns, types, names, strict=True)])
 

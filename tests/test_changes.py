@@ -25,6 +25,21 @@ def test_inferred_types_change_no_value(spark, scratch_dir):
     assert Counter(tuple(r) for r in back.select(*[back[c].cast("string") for c in back.columns]).collect()) == Counter(rows)
 
 
+def test_csv_files_are_parsed_once(spark, scratch_dir):
+    # Made-up rows: a repeated one, one without values and a column without any.
+    rows = [(1, "x", None), (1, "x", None), (None, None, None)]
+    write_csv(spark.createDataFrame(rows, "a int, b string, c string"), f"{scratch_dir}/t")
+    back = read_csv_inferred(spark, f"{scratch_dir}/t")
+    # Once types are known, nothing reads the CSV files again.
+    assert "FileScan csv" not in back._jdf.queryExecution().executedPlan().toString()
+    assert back.dtypes == [("a", "bigint"), ("b", "string"), ("c", "string")]
+    assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
+    # A file with a header and no rows.
+    write_csv(spark.createDataFrame([], "a int, b string").coalesce(1), f"{scratch_dir}/empty")
+    empty = read_csv_inferred(spark, f"{scratch_dir}/empty")
+    assert empty.dtypes == [("a", "string"), ("b", "string")] and empty.count() == 0
+
+
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_archive_counts_equal_those_of_the_tables(spark, folder, request):
     tables = request.getfixturevalue(folder)
