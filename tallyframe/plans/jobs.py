@@ -75,7 +75,7 @@ def publish_reports(
         built = {
             "medal_tally_all_years": (tally, None),
             "athlete_career_summary": (reports.career_summary(entries), None),
-            "event_participation_by_year": (reports.event_participation(entries), None),
+            "event_participation_by_year": (reports.event_participation(entries, stored=True), None),
             "top_countries_all_time": (reports.top_countries(tally), reports.top_country_order()),
             "gender_participation_trends": (
                 reports.gender_participation(entries),
@@ -106,7 +106,7 @@ def publish_report_folders(spark: SparkSession, raw: DataFrame, committees: Data
         built = {
             "medal_tally_csv": (tally, None),
             "athlete_career_csv": (reports.career_summary(entries), None),
-            "event_participation_csv": (reports.event_participation(entries), None),
+            "event_participation_csv": (reports.event_participation(entries, stored=True), None),
             "top_countries_csv": (reports.top_countries(tally), reports.top_country_order()),
         }
         shapes = []
